@@ -52,8 +52,13 @@ def keyed_scan(
     local = ranged.withColumn("_local_pos", F.row_number().over(w_local))
     for c in sums:
         local = local.withColumn(f"_local_run_{c}", F.sum(c).over(w_run))
+    # The slice of a row depends on range bounds sampled at run time, and Spark
+    # seeds that sample per RDD: two plans reading the same range shuffle may cut
+    # it differently. The scanned slices are therefore written once to reliable
+    # storage, and both the carries and the rows are read from that copy.
+    local = local.checkpoint(eager=True)
 
-    summary = ranged.groupBy(_PID, *keys).agg(
+    summary = local.groupBy(_PID, *keys).agg(
         F.count(F.lit(1)).alias("_slice_n"), *[F.sum(c).alias(f"_slice_sum_{c}") for c in sums]
     )
     w_before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
@@ -93,30 +98,26 @@ def ntile_of(pos: Column, n: Column, buckets: int) -> Column:
     )
 
 
+def _neighbour(scanned: DataFrame, keys, carry, pos_col: str, prefix: str, step: int) -> DataFrame:
+    other = scanned.select(
+        *[F.col(k).alias(f"_nk_{k}") for k in keys],
+        (F.col(pos_col) - step).alias("_nk_pos"),
+        *[F.col(c).alias(prefix + c) for c in carry],
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_nk_{k}")) for k in keys] + [F.col(pos_col) == F.col("_nk_pos")]
+    return scanned.join(other, on=cond, how="left").drop(*[f"_nk_{k}" for k in keys], "_nk_pos")
+
+
 def previous_row(
     scanned: DataFrame, keys: Sequence[str], carry: Sequence[str], pos_col: str = "_pos", prefix: str = "prev_"
 ) -> DataFrame:
     """Attach columns of the previous row of the same key, found by joining on
     (keys, position - 1). The join key is unique, so a hot key cannot skew it."""
-    prev = scanned.select(
-        *keys, (F.col(pos_col) + 1).alias("_next_pos"), *[F.col(c).alias(prefix + c) for c in carry]
-    )
-    return scanned.join(
-        prev,
-        on=[*[scanned[k].eqNullSafe(prev[k]) for k in keys], scanned[pos_col] == prev["_next_pos"]],
-        how="left",
-    ).drop(*[prev[k] for k in keys], "_next_pos")
+    return _neighbour(scanned, keys, carry, pos_col, prefix, -1)
 
 
 def next_row(
     scanned: DataFrame, keys: Sequence[str], carry: Sequence[str], pos_col: str = "_pos", prefix: str = "next_"
 ) -> DataFrame:
     """Attach columns of the next row of the same key via (keys, position + 1)."""
-    nxt = scanned.select(
-        *keys, (F.col(pos_col) - 1).alias("_prev_pos"), *[F.col(c).alias(prefix + c) for c in carry]
-    )
-    return scanned.join(
-        nxt,
-        on=[*[scanned[k].eqNullSafe(nxt[k]) for k in keys], scanned[pos_col] == nxt["_prev_pos"]],
-        how="left",
-    ).drop(*[nxt[k] for k in keys], "_prev_pos")
+    return _neighbour(scanned, keys, carry, pos_col, prefix, 1)

@@ -52,15 +52,20 @@ def customer_sales_summary(sales: DataFrame) -> DataFrame:
 def tier_for_spend(spend_df: DataFrame, spend_col: str, tiers: DataFrame, out_col: str = "new_tier_id") -> DataFrame:
     """Attach the tier with the greatest min_purchases <= spend (null when below all).
 
-    Tiers are a fixed lookup of a handful of rows. They are gathered into one
-    sorted array, attached as a scalar subquery, and searched per row, so the
-    rows are never joined or shuffled for it.
+    The tier table is a fixed business lookup of a handful of rows. It is read
+    once and turned into a CASE expression, so the rows are neither joined nor
+    shuffled for it.
     """
-    tier_list = tiers.select(
-        F.sort_array(F.collect_list(F.struct("min_purchases", "tier_id"))).alias("_tiers")
+    rules = sorted(
+        ((r["min_purchases"], r["tier_id"]) for r in tiers.select("min_purchases", "tier_id").collect()
+         if r["min_purchases"] is not None),
+        key=lambda x: (x[0], x[1]),
+        reverse=True,
     )
-    arr = tier_list.scalar()
     spend = F.col(spend_col)
-    qualifying = F.filter(arr, lambda x: x["min_purchases"] <= spend)
-    best = F.when(F.size(qualifying) > 0, F.element_at(qualifying, -1)["tier_id"])
-    return spend_df.withColumn(out_col, F.when(spend.isNull(), F.lit(None)).otherwise(best).cast("long"))
+    expr = None
+    for threshold, tier_id in rules:
+        cond = spend >= F.lit(threshold)
+        expr = F.when(cond, F.lit(tier_id)) if expr is None else expr.when(cond, F.lit(tier_id))
+    value = expr if expr is not None else F.lit(None)
+    return spend_df.withColumn(out_col, value.cast("long"))
