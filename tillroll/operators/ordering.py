@@ -70,9 +70,11 @@ def keyed_scan(
         F.sum("_slice_n").over(w_key).alias(size_col),
         *[F.sum(f"_slice_sum_{c}").over(w_before).alias(f"_before_sum_{c}") for c in sums],
     )
-    joined = local.join(carries, on=[_PID, *keys], how="inner") if keys else local.join(
-        carries, on=[_PID], how="inner"
+    carries = carries.select(
+        F.col(_PID).alias("_c_slice"), *[F.col(k).alias(f"_c_{k}") for k in keys], *[c for c in carries.columns if c != _PID and c not in keys]
     )
+    cond = [F.col(_PID) == F.col("_c_slice")] + [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys]
+    joined = local.join(carries, on=cond, how="inner").drop("_c_slice", *[f"_c_{k}" for k in keys])
     out = joined.withColumn(pos_col, (F.col("_before_n") + F.col("_local_pos")).cast("long"))
     for c in sums:
         before = F.col(f"_before_sum_{c}")
