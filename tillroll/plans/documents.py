@@ -303,7 +303,7 @@ def product_text_search(spark: SparkSession, root: str, query: str = "smart spea
 
 PRODUCT_TEXT_SEARCH_SQL = """
 WITH w AS (SELECT product_id, list_distinct(list_filter(regexp_split_to_array(lower(coalesce(name, '') || ' ' || coalesce(description, '')),
-                 '[^[:alnum:]]+'), x -> x <> '')) AS ws FROM products)
+                 '[^\\p{L}\\p{N}]+'), lambda x: x <> '')) AS ws FROM products)
 SELECT product_id, CAST(len(list_intersect(ws, ['smart', 'speaker'])) AS INT) FROM w WHERE len(list_intersect(ws, ['smart', 'speaker'])) >= 1
 """
 
