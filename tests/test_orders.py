@@ -48,3 +48,9 @@ def test_adjustment_fold(spark):
     got = {r.transaction_id: (r.accepted, r.stock_after) for r in o.adjust_stock(spark, adj, products, out).collect()}
     assert got == {1: (False, 0), 2: (True, 5), 3: (False, 5), 4: (True, 0)}
     assert spark.read.parquet(f"{out}/rejects").count() == 2
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_tier_change_events(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(o.tier_change_events(spark, d), o.TIER_CHANGE_EVENTS_SQL, d)
