@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def insert_ignore(target: DataFrame, rows: DataFrame, key: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
     """Append rows whose key is not in the target; among new rows sharing a key, the first in `order` wins."""
     key = list(key)
-    fresh = rows.join(target.select(*key), key, "left_anti")
+    fresh = rows.join(target.select(*key), key, "left_anti").select(*rows.columns)
     if order:
         w = Window.partitionBy(*key).orderBy(*order)
         fresh = fresh.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
@@ -101,9 +101,9 @@ def delete_rows(
             continue
         used = child.select(F.col(fk).alias(parent_key)).filter(F.col(parent_key).isNotNull()).distinct()
         blocked_keys = used if blocked_keys is None else blocked_keys.unionByName(used).distinct()
-    refused = doomed.join(blocked_keys, parent_key, "left_semi") if blocked_keys is not None else doomed.limit(0)
+    refused = (doomed.join(blocked_keys, parent_key, "left_semi") if blocked_keys is not None else doomed.limit(0)).select(*parent.columns)
     deleted = doomed.join(refused.select(parent_key), parent_key, "left_anti")
-    new_parent = parent.join(deleted.select(parent_key), parent_key, "left_anti")
+    new_parent = parent.join(deleted.select(parent_key), parent_key, "left_anti").select(*parent.columns)
     gone = deleted.select(F.col(parent_key).alias("_gone")).withColumn("_del", F.lit(True))
     new_children = {}
     for name, (child, fk, rule) in children.items():
