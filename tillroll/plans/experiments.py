@@ -163,7 +163,8 @@ def funnel_dropoff(spark: SparkSession, root: str) -> DataFrame:
     ev = distinct_events(t).withColumn("_step", step_number())
     n_steps = len(FUNNEL_STEPS)
     counts = [F.count_if(F.col("_step") == i).alias(f"c{i}") for i in range(1, n_steps + 1)]
-    inst = ev.filter(F.col("created_at").isNotNull()).groupBy("session_id", "created_at").agg(
+    # An event without a session (or time) has no later events in "its session".
+    inst = ev.filter(F.col("created_at").isNotNull() & F.col("session_id").isNotNull()).groupBy("session_id", "created_at").agg(
         F.count(F.lit(1)).alias("c_all"), F.count_if(F.col("_step").isNull()).alias("c_other"), *counts
     )
     sums = ["c_all", "c_other"] + [f"c{i}" for i in range(2, n_steps + 1)]

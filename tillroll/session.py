@@ -37,9 +37,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_work_dir(spark: SparkSession) -> str:
-    """The shared work folder; sets one under the system temp folder only when unset."""
+    """The shared work folder named by `spark.checkpoint.dir`.
+
+    Only a local session without one gets a folder under the system temp
+    folder; on a cluster the setting must name shared storage.
+    """
     current = spark.conf.get(WORK_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {WORK_DIR_KEY} to a folder on shared storage")
         current = os.path.join(tempfile.gettempdir(), "tillroll-work")
         spark.conf.set(WORK_DIR_KEY, current)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import ensure_work_dir
 from tillroll.sources.schemas import FIXED_SIZE_TABLES, TABLE_DDL, schema_of
 
 
@@ -19,6 +20,7 @@ class RetailTables:
     def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        ensure_work_dir(spark)
         self._overrides = dict(overrides or {})
 
     def path(self, name: str) -> str:
