@@ -80,7 +80,9 @@ def keyed_scan(
         before = F.col(f"_before_sum_{c}")
         out = out.withColumn(
             f"_run_{c}",
-            F.when(before.isNull(), F.col(f"_local_run_{c}")).otherwise(before + F.col(f"_local_run_{c}")),
+            F.when(before.isNull(), F.col(f"_local_run_{c}"))
+            .when(F.col(f"_local_run_{c}").isNull(), before)
+            .otherwise(before + F.col(f"_local_run_{c}")),
         )
     drop = [_PID, "_local_pos", "_before_n"]
     drop += [f"_local_run_{c}" for c in sums] + [f"_before_sum_{c}" for c in sums]
