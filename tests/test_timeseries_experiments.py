@@ -64,3 +64,30 @@ def test_percentiles_within_rank_band(spark, small_dir):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_ema_on_long_history(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    from tillroll.sources.schemas import schema_of
+
+    # Made-up completed sales: one per day for 5000 days, so the fold runs far past any overflow point.
+    rnd = random.Random(5)
+    start = dt.datetime(2000, 1, 1, 12, 0, 0)
+    rows = []
+    for i in range(5000):
+        amt = round(rnd.uniform(100, 100000), 2)
+        rows.append((i + 1, 1, None, start + dt.timedelta(days=i), None, None, None, None, None, amt, "completed", None, None, None))
+    schema = schema_of("sale_headers")
+    df = spark.createDataFrame(
+        [tuple(v if j != 9 else __import__("decimal").Decimal(str(v)) for j, v in enumerate(r)) for r in rows], schema
+    )
+    df.write.parquet(str(tmp_path / "sale_headers.parquet"))
+    got = [r.ema for r in m.forecast_ema(spark, str(tmp_path)).orderBy("sale_day").collect()]
+    ema, want = None, []
+    for r in rows:
+        ema = r[9] if ema is None else 0.2 * r[9] + 0.8 * ema
+        want.append(round(ema, 2))
+    assert len(got) == 5000
+    assert all(abs(a - b) <= 0.011 for a, b in zip(got, want))
