@@ -95,3 +95,22 @@ def test_text_search(spark, small_dir):
         if k:
             want[pid] = k
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_newsletter_opt_out(spark, request, which):
+    dd = request.getfixturevalue(which)
+    got = {r.customer_id: r for r in d.newsletter_opt_out(spark, dd).collect()}
+    _, rows = duck_rows("SELECT customer_id, preferences, is_active FROM customers", dd)
+    want = set()
+    for cid, text, active in rows:
+        if active is False and text is not None:
+            try:
+                v = json.loads(text)
+            except ValueError:
+                continue
+            if isinstance(v, dict) and v.get("newsletter") is True:
+                want.add(cid)
+                new = json.loads(got[cid].new_preferences)
+                assert new == {**v, "newsletter": False}
+    assert set(got) == want

@@ -402,3 +402,41 @@ WITH a AS (SELECT sale_id, sale_date, row_number() OVER (ORDER BY sale_date NULL
 SELECT CAST(ceil(pos / 100000.0) AS INT) AS slice, count(*), arg_min(sale_id, pos), arg_max(sale_id, pos), arg_max(sale_date, pos)
 FROM a GROUP BY 1
 """
+
+
+NEWSLETTER_OPT_OUT_COLUMNS = "customer_id long, old_preferences string, new_preferences string"
+
+
+def set_json_field(text: Column, field: str, value_json: str) -> Column:
+    """The JSON object `text` with one top-level field set (added or replaced); null when not an object."""
+    v = F.try_parse_json(text)
+    m = F.when(_variant_kind(v).startswith("OBJECT"), F.try_variant_get(v, "$", "map<string,variant>"))
+    updated = F.map_concat(F.map_filter(m, lambda k, _: k != field), F.create_map(F.lit(field), F.parse_json(F.lit(value_json))))
+    return F.to_json(updated)
+
+
+def newsletter_opt_out(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Switch the newsletter flag off in the preferences of inactive customers who had it on.
+
+    Only that field changes; every other preference is kept. Writes the
+    customers table with the edited preferences and returns the changed rows.
+    """
+    from tillroll.session import new_run_path
+
+    t = RetailTables(spark, root)
+    flag = _object_field(F.col("preferences"), "newsletter", "variant")
+    opted_in = (_variant_kind(flag) == "BOOLEAN") & F.coalesce(F.try_variant_get(flag, "$", "boolean"), F.lit(False))
+    hit = (F.col("is_active") == F.lit(False)) & opted_in
+    edited = (
+        t.customers.withColumn("_old", F.col("preferences"))
+        .withColumn("_hit", F.coalesce(hit, F.lit(False)))
+        .withColumn(
+            "preferences",
+            F.when(F.col("_hit"), set_json_field(F.col("_old"), "newsletter", "false")).otherwise(F.col("_old")),
+        )
+    )
+    staged = edited.checkpoint()
+    target = out_dir or new_run_path(spark, "newsletter_opt_out")
+    staged.select(*t.customers.columns).write.mode("overwrite").parquet(f"{target}/customers")
+    out = staged.filter("_hit").select("customer_id", F.col("_old").alias("old_preferences"), F.col("preferences").alias("new_preferences"))
+    return conform(out, NEWSLETTER_OPT_OUT_COLUMNS)
