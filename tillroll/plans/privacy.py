@@ -303,7 +303,10 @@ ERASURE_COLUMNS = "customer_id long, name string, email string, phone string, ad
 
 
 def anonymize_customers(customers: DataFrame, requests: DataFrame) -> DataFrame:
-    """Customers with requested ids anonymized in place; every other row and column unchanged."""
+    """Rows of requested customers anonymized in place; every other row and column unchanged.
+
+    Works on any customer-keyed table: only the personal columns it has are replaced.
+    """
     req = requests.select(F.col("customer_id").alias("_rid")).distinct().withColumn("_erase", F.lit(True))
     j = customers.join(req, F.col("customer_id") == F.col("_rid"), "left")
     erase = F.col("_erase").isNotNull()
@@ -316,6 +319,7 @@ def anonymize_customers(customers: DataFrame, requests: DataFrame) -> DataFrame:
         "preferences": F.when(erase, F.lit(None)).otherwise(F.col("preferences")),
         "is_active": F.when(erase, F.lit(False)).otherwise(F.col("is_active")),
     }
+    # Older versions (such as dimension history) may carry only some of these columns.
     return j.select(*[replaced[c].cast(customers.schema[c].dataType).alias(c) if c in replaced else F.col(c) for c in customers.columns])
 
 
