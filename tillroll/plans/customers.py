@@ -14,15 +14,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.expr import (
     AS_OF,
-    band,
     conform,
-    day_of,
     days_between,
-    is_completed,
     lit_date,
     month_index,
     pct,
-    safe_div,
     year_month,
 )
 from tillroll.operators.ordering import keyed_scan, next_row, ntile_of, previous_row

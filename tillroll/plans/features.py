@@ -12,7 +12,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.expr import AS_OF, conform, day_of, days_between, is_completed, lit_date, safe_div, sunday_week, whole_months
+from tillroll.functions.expr import AS_OF, conform, day_of, lit_date, sunday_week, whole_months
 from tillroll.operators.ordering import keyed_scan
 from tillroll.operators.sales import completed_sales, distinct_lines
 from tillroll.session import new_run_path

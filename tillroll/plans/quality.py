@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.expr import AS_OF, SALE_STATUSES, conform, day_of, is_blank, is_completed, lit_date, lit_ts
+from tillroll.functions.expr import AS_OF, SALE_STATUSES, conform, day_of, is_blank, lit_date, lit_ts
 from tillroll.operators.sales import completed_sales, distinct_lines, tier_for_spend
 from tillroll.session import new_run_path
 from tillroll.sources.schemas import TABLE_DDL, schema_of

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.expr import AS_OF, TAX_RATE, conform, day_of, days_between, is_completed, lit_date, money, price_range
-from tillroll.operators.sales import completed_sales, distinct_lines
+from tillroll.operators.sales import distinct_lines
 from tillroll.session import work_path
 from tillroll.sources.tables import RetailTables
 
