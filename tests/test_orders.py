@@ -54,3 +54,31 @@ def test_adjustment_fold(spark):
 def test_tier_change_events(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(o.tier_change_events(spark, d), o.TIER_CHANGE_EVENTS_SQL, d)
+
+
+@pytest.mark.parametrize("rounds", [1, 16])
+def test_adjustments_match_sequential_fold(spark, rounds):
+    import random
+
+    # Made-up adjustments: product 1 holds most rows and refuses often, product 2 starts below zero.
+    rnd = random.Random(17)
+    stock = {1: 3, 2: -4, 3: 50}
+    rows = []
+    for i in range(700):
+        pid = rnd.choice([1, 1, 1, 1, 2, 3])
+        q = rnd.choice([-5, -3, -2, -1, 1, 2, 4])
+        rows.append((i, pid, q, f"2024-01-01 {rnd.randint(0, 23):02d}:{rnd.randint(0, 59):02d}:00"))
+    adj = spark.createDataFrame(rows, "transaction_id long, product_id long, quantity int, d string").selectExpr(
+        "transaction_id", "product_id", "quantity", "CAST(d AS TIMESTAMP_NTZ) AS transaction_date"
+    )
+    products = spark.createDataFrame(list(stock.items()), "product_id long, stock int")
+    out = tempfile.mkdtemp(prefix="adj-", dir="/tmp")
+    got = {r.transaction_id: (r.accepted, r.stock_after) for r in o.adjust_stock(spark, adj, products, out, rounds=rounds).collect()}
+    want = {}
+    for pid in stock:
+        level = max(stock[pid], 0)
+        for i, p, q, d in sorted((r for r in rows if r[1] == pid), key=lambda r: (r[3], r[0])):
+            ok = level + q >= 0
+            level += q if ok else 0
+            want[i] = (ok, level)
+    assert got == want

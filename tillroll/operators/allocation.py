@@ -82,3 +82,78 @@ def take_in_order(
         id_col, key, F.col("_acc").alias("accepted"), (F.col("_left0") - F.col("_run__used")).alias("left_after")
     )
     return head.unionByName(tail_out)
+
+
+def take_with_floor(
+    requests: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    qty: str,
+    start: str,
+    id_col: str,
+    rounds: int = 16,
+    fold=None,
+) -> DataFrame:
+    """Apply signed changes per key in order, refusing a removal that would take the level below zero.
+
+    Returns id, key, accepted, level_after. The level starts at max(start, 0).
+    Between refusals the level is the running sum of changes plus an offset; a
+    refusal is the first later row where that would be negative, and it raises
+    the offset by the refused amount. Each round finds the next refusal of every
+    key at once (a filter and a grouped minimum). Keys still refusing after
+    `rounds` rounds are finished by `fold`, a pandas function applied per key to
+    their remaining rows only, which must return id, key, accepted, level_after.
+    """
+    scanned = keyed_scan(requests, [key], order, sums=[qty], pos_col="_p", size_col="_kn")
+    base = scanned.withColumn("_s0", F.greatest(F.coalesce(F.col(start).cast("long"), F.lit(0)), F.lit(0))).select(
+        id_col, key, "_p", F.col(qty).cast("long").alias("_q"), F.col(f"_run_{qty}").cast("long").alias("_psum"), "_s0"
+    ).checkpoint()
+    state = base.groupBy(key).agg(F.first("_s0").alias("_c")).withColumn("_last", F.lit(0).cast("long")).checkpoint()
+    refusals = None
+    for _ in range(rounds):
+        cand = base.join(state.select(key, "_last", "_c"), key).filter((F.col("_p") > F.col("_last")) & (F.col("_psum") + F.col("_c") < 0))
+        nxt = cand.groupBy(key).agg(F.min_by(F.struct("_p", "_q"), "_p").alias("_r")).select(
+            key, F.col("_r._p").alias("_rp"), F.col("_r._q").alias("_rq")
+        ).checkpoint()
+        if nxt.isEmpty():
+            break
+        refusals = nxt if refusals is None else refusals.unionByName(nxt)
+        state = (
+            state.join(nxt, key, "left")
+            .select(key, F.coalesce("_rp", "_last").alias("_last"), (F.col("_c") - F.coalesce("_rq", F.lit(0))).alias("_c"))
+            .checkpoint()
+        )
+    pending = (
+        base.join(state.select(key, "_last", "_c"), key)
+        .filter((F.col("_p") > F.col("_last")) & (F.col("_psum") + F.col("_c") < 0))
+        .select(key)
+        .distinct()
+        .checkpoint()
+    )
+    marks = (
+        refusals.select(key, F.col("_rp").alias("_p"), F.lit(True).alias("_ref"))
+        if refusals is not None
+        else base.select(key, "_p").limit(0).withColumn("_ref", F.lit(True))
+    )
+    tagged = base.join(marks, [key, "_p"], "left").withColumn("_ref", F.coalesce("_ref", F.lit(False)))
+    # Rows after a pending key's last found refusal are left to the fold.
+    cut = state.join(pending, key, "left_semi").select(key, F.col("_last").alias("_cut"))
+    tagged = tagged.join(cut, key, "left")
+    settled = tagged.filter(F.col("_cut").isNull() | (F.col("_p") <= F.col("_cut"))).withColumn(
+        "_bump", F.when(F.col("_ref"), -F.col("_q")).otherwise(F.lit(0)).cast("long")
+    )
+    rescanned = keyed_scan(settled, [key], [F.col("_p")], sums=["_bump"], pos_col="_sp", size_col="_sn")
+    settled_out = rescanned.select(
+        id_col,
+        key,
+        (~F.col("_ref")).alias("accepted"),
+        (F.col("_psum") + F.col("_s0") + F.col("_run__bump")).alias("level_after"),
+    )
+    rest = tagged.filter(F.col("_cut").isNotNull() & (F.col("_p") > F.col("_cut")))
+    if fold is None:
+        return settled_out
+    starts = state.join(pending, key, "left_semi").join(base.select(key, F.col("_p").alias("_last"), "_psum"), [key, "_last"]).select(
+        key, (F.col("_psum") + F.col("_c")).alias("_level0")
+    )
+    folded = rest.select(id_col, key, "_p", "_q").join(starts, key).groupBy(key).applyInPandas(fold, settled_out.schema)
+    return settled_out.unionByName(folded)
