@@ -65,6 +65,23 @@ def write_id_buckets(df: DataFrame, key: str, buckets: int, path: str) -> None:
     )
 
 
+def write_list_partitioned(df: DataFrame, col: str, lists: dict[str, list[str]], path: str) -> DataFrame:
+    """Lay rows out in folders named by the value list their `col` belongs to.
+
+    Matching is exact. Rows whose value is in no list (nulls included) are not
+    written; they are returned so the caller can reject or report them.
+    """
+    label = None
+    for name, values in lists.items():
+        cond = F.col(col).isin(*values)
+        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+    tagged = df.withColumn("list_group", label)
+    tagged.filter(F.col("list_group").isNotNull()).repartition("list_group").write.mode("overwrite").partitionBy(
+        "list_group"
+    ).parquet(path)
+    return tagged.filter(F.col("list_group").isNull()).drop("list_group")
+
+
 def evolve_to_schema(frames: list[DataFrame], target: StructType, defaults: dict[str, object]) -> DataFrame:
     """Union frames written under older schemas into the target schema.
 
