@@ -114,3 +114,9 @@ def test_newsletter_opt_out(spark, request, which):
                 new = json.loads(got[cid].new_preferences)
                 assert new == {**v, "newsletter": False}
     assert set(got) == want
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_product_search_ranked(spark, request, which):
+    dd = request.getfixturevalue(which)
+    assert_same(d.product_search_ranked(spark, dd), d.PRODUCT_SEARCH_RANKED_SQL, dd)

@@ -440,3 +440,34 @@ def newsletter_opt_out(spark: SparkSession, root: str, out_dir: str | None = Non
     staged.select(*t.customers.columns).write.mode("overwrite").parquet(f"{target}/customers")
     out = staged.filter("_hit").select("customer_id", F.col("_old").alias("old_preferences"), F.col("preferences").alias("new_preferences"))
     return conform(out, NEWSLETTER_OPT_OUT_COLUMNS)
+
+
+PRODUCT_SEARCH_RANKED_COLUMNS = "product_id long, terms int, score double"
+
+
+def product_search_ranked(spark: SparkSession, root: str, query: str = "smart speaker") -> DataFrame:
+    """Products matching any query word as a whole word, scored by TF-IDF over names and descriptions.
+
+    score = sum over matched query words of (occurrences in the product's text)
+    x ln(products / products containing the word). Only tokens equal to a query
+    word are kept before the shuffle, and the catalogue size is a scalar subquery.
+    """
+    t = RetailTables(spark, root)
+    q = sorted({w for w in regex.split(WORD_SPLIT, query.strip().lower()) if w})
+    text = F.concat_ws(" ", F.coalesce(F.col("name"), F.lit("")), F.coalesce(F.col("description"), F.lit("")))
+    tokens = t.products.select("product_id", F.explode(words(text)).alias("term")).filter(F.col("term").isin(*q))
+    tf = tokens.groupBy("product_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    n_products = t.products.agg(F.count(F.lit(1))).scalar()
+    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    scored = tf.join(F.broadcast(df), "term").withColumn("w", F.col("tf") * F.log(n_products.cast("double") / F.col("df")))
+    out = scored.groupBy("product_id").agg(F.count(F.lit(1)).cast("int").alias("terms"), F.sum("w").alias("score"))
+    return conform(out, PRODUCT_SEARCH_RANKED_COLUMNS)
+
+
+PRODUCT_SEARCH_RANKED_SQL = """
+WITH w AS (SELECT product_id, unnest(list_filter(regexp_split_to_array(lower(coalesce(name, '') || ' ' || coalesce(description, '')),
+                 '[^\\p{L}\\p{N}]+'), lambda x: x <> '')) AS term FROM products),
+tf AS (SELECT product_id, term, count(*) AS tf FROM w WHERE term IN ('smart', 'speaker') GROUP BY 1, 2),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY 1)
+SELECT product_id, CAST(count(*) AS INT), sum(tf * ln((SELECT count(*) FROM products)::DOUBLE / df)) FROM tf JOIN df USING (term) GROUP BY 1
+"""
