@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import new_run_path
+
 #: Share of a page's running text that a container must hold to be its main part.
 MAIN_SHARE = 0.8
 
@@ -155,7 +157,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    known = rows.withColumn("host", host_of(F.col("url"))).join(host_paths(pages), "host", "left")
+    # Read back as a table, the paths have a known size: if they are few, Spark sends them to
+    # the pages and need not shuffle the pages by host.
+    folder = new_run_path(pages.sparkSession, "host_paths")
+    host_paths(pages).write.parquet(folder)
+    known = rows.withColumn("host", host_of(F.col("url"))).join(pages.sparkSession.read.parquet(folder), "host", "left")
     return known.select("page_id", "url", "html", "path").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
 
