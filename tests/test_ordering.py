@@ -59,7 +59,7 @@ def test_first_fit_matches_sequential_fold(spark):
     rows = [(i, rnd.choice([1, 1, 1, 2]), rnd.randint(1, 6), rnd.randint(0, 40)) for i in range(600)]
     stock = {1: 37, 2: 5}
     df = spark.createDataFrame([(i, k, q, t, stock[k]) for i, k, q, t in rows], "id long, k long, q int, t int, s int")
-    got = {r.id: (r.accepted, r.left_after) for r in take_in_order(df, "k", [F.col("t"), F.col("id")], "q", "s", "id").collect()}
+    got = {r.id: (r.accepted, r.left_after) for r in take_in_order(df.withColumn("c", -F.col("q")), "k", [F.col("t"), F.col("id")], "c", F.coalesce("s", F.lit(0)), "id").collect()}
     want = {}
     for k in (1, 2):
         left = stock[k]

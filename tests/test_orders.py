@@ -56,15 +56,16 @@ def test_tier_change_events(spark, request, which):
     assert_same(o.tier_change_events(spark, d), o.TIER_CHANGE_EVENTS_SQL, d)
 
 
-@pytest.mark.parametrize("rounds", [1, 16])
-def test_adjustments_match_sequential_fold(spark, rounds):
+@pytest.mark.parametrize("slice_rows", [7, 1024])
+def test_adjustments_match_sequential_fold(spark, slice_rows, monkeypatch):
     import random
 
+    monkeypatch.setattr("tillroll.operators.allocation.SLICE_ROWS", slice_rows)
     # Made-up adjustments: product 1 holds most rows and refuses often, product 2 starts below zero.
     rnd = random.Random(17)
     stock = {1: 3, 2: -4, 3: 50}
     rows = []
-    for i in range(700):
+    for i in range(5000):
         pid = rnd.choice([1, 1, 1, 1, 2, 3])
         q = rnd.choice([-5, -3, -2, -1, 1, 2, 4])
         rows.append((i, pid, q, f"2024-01-01 {rnd.randint(0, 23):02d}:{rnd.randint(0, 59):02d}:00"))
@@ -73,7 +74,7 @@ def test_adjustments_match_sequential_fold(spark, rounds):
     )
     products = spark.createDataFrame(list(stock.items()), "product_id long, stock int")
     out = tempfile.mkdtemp(prefix="adj-", dir="/tmp")
-    got = {r.transaction_id: (r.accepted, r.stock_after) for r in o.adjust_stock(spark, adj, products, out, rounds=rounds).collect()}
+    got = {r.transaction_id: (r.accepted, r.stock_after) for r in o.adjust_stock(spark, adj, products, out).collect()}
     want = {}
     for pid in stock:
         level = max(stock[pid], 0)

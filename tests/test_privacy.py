@@ -45,3 +45,19 @@ def test_audit_rows_between_snapshots(spark):
     assert rows[("sales", 2)].action_type == "DELETE" and rows[("sales", 2)].new_values is None
     assert rows[("sales", 3)].action_type == "INSERT" and rows[("sales", 3)].old_values is None
     assert rows[("products", 5)].price_changed and '"cost_price":null' in rows[("products", 5)].new_values
+
+
+def test_erasure_keeps_every_other_event_once(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tillroll.plans.privacy import erase_subjects
+    from tillroll.sources.tables import RetailTables
+
+    t = RetailTables(spark, odd_dir)
+    asked = t.funnel_events.where("customer_id IS NOT NULL").select("customer_id").distinct().limit(5)
+    asked = spark.createDataFrame(asked.collect(), asked.schema)
+    erase_subjects(spark, t, asked, str(tmp_path))
+    ids = [r.customer_id for r in asked.collect()]
+    want = t.funnel_events.where(~F.col("customer_id").isin(ids) | F.col("customer_id").isNull())
+    got = spark.read.parquet(f"{tmp_path}/funnel_events").select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

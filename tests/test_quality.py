@@ -47,3 +47,15 @@ def test_raw_load_validate(spark, odd_dir):
         assert accepted + sum(1 for r in rows if r.table_name == table) == n[0][0]
     again = q.raw_load_validate(spark, odd_dir, out_dir=target + "/b")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+
+
+def test_blank_and_whole_value_rules(spark):
+    """A tab-only name is blank; a phone number or address with a final newline is malformed."""
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.expr import is_blank
+    from tillroll.plans.quality import EMAIL_PATTERN, PHONE_PATTERN
+
+    df = spark.createDataFrame([("\t\n", "0123456789\n", "a@b.co\n"), ("a", "0123456789", "a@b.co")], "n string, p string, e string")
+    got = df.select(is_blank("n"), F.col("p").rlike(PHONE_PATTERN), F.col("e").rlike(EMAIL_PATTERN)).collect()
+    assert [tuple(r) for r in got] == [(True, False, False), (False, True, True)]

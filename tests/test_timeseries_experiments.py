@@ -91,3 +91,33 @@ def test_ema_on_long_history(spark, tmp_path):
         want.append(round(ema, 2))
     assert len(got) == 5000
     assert all(abs(a - b) <= 0.011 for a, b in zip(got, want))
+
+
+def test_undated_sales_are_in_no_series(spark, tmp_path):
+    """Hand-computed: one undated sale of 1,000 beside dated ones; shares are of all revenue."""
+    sales = [(1, "2022-01-03 10:00:00", 100), (2, "2022-02-01 11:00:00", 300), (3, None, 1000)]
+    rows = spark.createDataFrame(sales, "sale_id long, at string, amount int").selectExpr(
+        "sale_id", "sale_id AS customer_id", "CAST(at AS TIMESTAMP_NTZ) AS sale_date", "CAST(amount AS DECIMAL(12,2)) AS total_amount", "'completed' AS status"
+    )
+    rows.write.parquet(f"{tmp_path}/sale_headers.parquet")
+    d = str(tmp_path)
+    growth = {r.month: r.change_pct for r in m.growth_mom(spark, d).collect()}
+    assert growth == {"2022-01": None, "2022-02": 200.0}
+    assert {r.month: round(r.share_pct, 3) for r in m.seasonality_month(spark, d).collect()} == {1: 7.143, 2: 21.429}
+    assert {r.month: r.seasonal_index for r in m.seasonal_index(spark, d).collect()} == {1: 0.5, 2: 1.5}
+    assert {r.hour for r in m.seasonality_hour(spark, d).collect()} == {10, 11}
+    assert [r.ema for r in m.forecast_ema(spark, d).orderBy("sale_day").collect()] == [100.0, 140.0]
+
+
+def test_ema_keeps_all_history(spark, tmp_path):
+    """A slow decay over five years of days equals the plain fold."""
+    spark.range(1800).selectExpr(
+        "id AS sale_id", "id AS customer_id", "CAST(date_add(DATE'2018-03-05', CAST(id AS INT)) AS TIMESTAMP_NTZ) AS sale_date",
+        "CAST(1000000 / (id + 1) + id % 97 AS DECIMAL(12,2)) AS total_amount", "'completed' AS status",
+    ).write.parquet(f"{tmp_path}/sale_headers.parquet")
+    got = m.forecast_ema(spark, str(tmp_path), alpha=0.005).orderBy("sale_day").collect()
+    ema = float(got[0].revenue)
+    for row in got[1:]:
+        ema = 0.005 * float(row.revenue) + 0.995 * ema
+        assert abs(row.ema - ema) < 0.011
+    assert len(got) == 1800

@@ -70,3 +70,28 @@ def test_scd2_same_day_reload_changes_nothing(spark, small_dir):
     once = spark.createDataFrame(once.collect(), once.schema)
     twice = w.scd2_product_load(t, once)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+@pytest.mark.parametrize("stop_at", ["publish", "log"])
+def test_incremental_load_after_a_stop(spark, small_dir, tmp_path, monkeypatch, stop_at):
+    """A run stopped before or after its manifest write, then started again, loads each new
+    line once; customers that the dimension lacks get a version."""
+    t = RetailTables(spark, small_dir)
+    t = t.with_tables(sale_headers=t.sale_headers.filter("sale_date < TIMESTAMP_NTZ'2022-01-20'"))
+    middle = t.sale_headers.agg(F.percentile_approx("sale_id", 0.5)).first()[0]
+    early = t.with_tables(sale_headers=t.sale_headers.filter(F.col("sale_id") <= middle), customers=t.customers.filter("customer_id % 5 <> 0"))
+    first = w.full_refresh(spark, early, str(tmp_path)).count()
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(w.Warehouse, stop_at, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            w.incremental_refresh(spark, t, str(tmp_path))
+    mark = early.sale_headers.filter("lower(status) = 'completed'").agg(F.max("sale_id")).first()[0]
+    got, want = w.incremental_refresh(spark, t, str(tmp_path)), w.sales_fact_frame(t).filter(F.col("sale_id") > mark)
+    assert want.count() > 0 and got.count() == first + want.count()
+    assert got.groupBy("sale_detail_id").count().filter("count > 1").count() == 0
+    known = w.Warehouse(spark, str(tmp_path)).table("dim_customer").filter("is_current").select("customer_id").distinct()
+    assert t.customers.select("customer_id").exceptAll(known).count() == 0

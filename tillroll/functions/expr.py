@@ -118,7 +118,8 @@ def line_amount(unit_price="unit_price", quantity="quantity", discount="discount
 
 
 def is_blank(c: str | Column) -> Column:
-    return col(c).isNull() | (F.trim(col(c)) == "")
+    """Null, empty or only white space."""
+    return col(c).isNull() | ~col(c).rlike(r"\S")
 
 
 def null_safe_differs(a: Column, b: Column) -> Column:

@@ -1,159 +1,90 @@
-"""First-fit taking of requests against a stock, without folding a key in one task.
-
-Requests of one key are taken in order; a request is accepted when its
-quantity fits in what is left, and a refused request takes nothing, so a later
-smaller request may still fit.
-
-The rule splits into two distributed phases:
-
-1. Up to the first refusal nothing has been refused, so a request is accepted
-   exactly when the running sum of quantities (a skew-safe ordered scan) stays
-   within the stock.
-2. At the first refusal the amount left is smaller than that request's
-   quantity, hence smaller than the largest quantity. Each further round
-   accepts, for every key at once, the next request that still fits, and
-   lowers what is left by at least one unit; so the number of rounds is below
-   the largest quantity, however many requests a key has. Each round is a
-   grouped minimum and a join, checkpointed so lineage stays short.
+"""Taking of requests from a stock in order, when a refused request takes nothing.
+
+Whether a request fits depends on every earlier one, so a key's requests form a chain.
+It is cut into slices of bounded size:
+
+1. For a key with several slices, each slice is turned into a function from the stock
+   before it to the stock after it. The slices of all keys are worked on at once.
+2. Each key's functions are applied one after the other to its stock, which gives the
+   stock before every slice. This step reads one row per slice, not the requests.
+3. Every slice is replayed from the stock before it, again all at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import keyed_scan
 
+SLICE_ROWS = 1024
+
+_LEAST = -(2**62)
+
+
+def slice_effect(changes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """What a slice of changes does to any stock before it: a stock from lows[i] up to
+    the next low ends as itself plus shifts[i]."""
+    lows, shifts = np.array([_LEAST]), np.array([0])
+    for change in changes:
+        # The stock that the change just fits in, for each range.
+        least = -(shifts + change)
+        highs = np.append(lows[1:], -_LEAST)
+        refused, accepted = lows < least, highs > least
+        at = np.concatenate([lows[refused], np.maximum(lows, least)[accepted]])
+        after = np.concatenate([shifts[refused], shifts[accepted] + change])
+        order = np.argsort(at, kind="stable")
+        lows, shifts = at[order], after[order]
+        new = np.append(True, shifts[1:] != shifts[:-1])
+        lows, shifts = lows[new], shifts[new]
+    return lows, shifts
+
+
+def take_in_order(requests: DataFrame, key: str, order: Sequence[Column], change: str, start: Column, id_col: str) -> DataFrame:
+    """Apply each key's changes in order to its stock `start`, refusing those that would take
+    it below zero. A null change is refused. `order` must be total.
 
-def take_in_order(
-    requests: DataFrame,
-    key: str,
-    order: Sequence[Column],
-    qty: str,
-    start: str,
-    id_col: str,
-) -> DataFrame:
-    """Decide each request (positive `qty`, stock in column `start`): returns id, key, accepted, left_after."""
-    scanned = keyed_scan(requests, [key], order, sums=[qty], pos_col="_p", size_col="_kn")
-    base = scanned.withColumn("_start", F.coalesce(F.col(start).cast("long"), F.lit(0))).withColumn(
-        "_prefix_ok", F.col(f"_run_{qty}") <= F.col("_start")
-    )
-    first_refusal = base.filter(~F.col("_prefix_ok")).groupBy(key).agg(
-        F.min_by(F.struct("_p", (F.col("_start") - F.col(f"_run_{qty}") + F.col(qty)).alias("_left")), "_p").alias("_f")
-    ).select(key, F.col("_f._p").alias("_fp"), F.col("_f._left").alias("_left0"))
-    joined = base.join(first_refusal, key, "left")
-    head = joined.filter(F.col("_fp").isNull() | (F.col("_p") < F.col("_fp"))).select(
-        id_col, key, F.lit(True).alias("accepted"), (F.col("_start") - F.col(f"_run_{qty}")).alias("left_after")
-    )
-    tail = joined.filter(F.col("_p") >= F.col("_fp")).select(id_col, key, "_p", F.col(qty).cast("long").alias("_q"), "_left0")
-    tail = tail.checkpoint()
-
-    # Rounds: per key, the next request after the last accepted one that fits in what is left.
-    state = first_refusal.select(key, F.col("_fp").alias("_last"), F.col("_left0").alias("_left"))
-    accepted_tail = None
-    while True:
-        cand = tail.join(state, key).filter((F.col("_p") > F.col("_last")) & (F.col("_q") <= F.col("_left")))
-        nxt = cand.groupBy(key).agg(F.min_by(F.struct("_p", "_q"), "_p").alias("_n")).select(
-            key, F.col("_n._p").alias("_ap"), F.col("_n._q").alias("_aq")
-        ).checkpoint()
-        if nxt.isEmpty():
-            break
-        accepted_tail = nxt if accepted_tail is None else accepted_tail.unionByName(nxt)
-        state = (
-            state.join(nxt, key, "left")
-            .select(
-                key,
-                F.coalesce(F.col("_ap"), F.col("_last")).alias("_last"),
-                (F.col("_left") - F.coalesce(F.col("_aq"), F.lit(0))).alias("_left"),
-            )
-            .checkpoint()
-        )
-    if accepted_tail is None:
-        marks = tail.select(key, "_p").limit(0).withColumn("_acc", F.lit(True))
-    else:
-        marks = accepted_tail.select(key, F.col("_ap").alias("_p"), F.lit(True).alias("_acc"))
-    tagged = tail.join(marks, [key, "_p"], "left").withColumn("_acc", F.coalesce("_acc", F.lit(False))).withColumn(
-        "_used", F.when(F.col("_acc"), F.col("_q")).otherwise(F.lit(0))
-    )
-    rescanned = keyed_scan(tagged, [key], [F.col("_p")], sums=["_used"], pos_col="_tp", size_col="_tn")
-    tail_out = rescanned.select(
-        id_col, key, F.col("_acc").alias("accepted"), (F.col("_left0") - F.col("_run__used")).alias("left_after")
-    )
-    return head.unionByName(tail_out)
-
-
-def take_with_floor(
-    requests: DataFrame,
-    key: str,
-    order: Sequence[Column],
-    qty: str,
-    start: str,
-    id_col: str,
-    rounds: int = 16,
-    fold=None,
-) -> DataFrame:
-    """Apply signed changes per key in order, refusing a removal that would take the level below zero.
-
-    Returns id, key, accepted, level_after. The level starts at max(start, 0).
-    Between refusals the level is the running sum of changes plus an offset; a
-    refusal is the first later row where that would be negative, and it raises
-    the offset by the refused amount. Each round finds the next refusal of every
-    key at once (a filter and a grouped minimum). Keys still refusing after
-    `rounds` rounds are finished by `fold`, a pandas function applied per key to
-    their remaining rows only, which must return id, key, accepted, level_after.
+    Returns id, key, accepted, left_after (the stock after the request).
     """
-    scanned = keyed_scan(requests, [key], order, sums=[qty], pos_col="_p", size_col="_kn")
-    base = scanned.withColumn("_s0", F.greatest(F.coalesce(F.col(start).cast("long"), F.lit(0)), F.lit(0))).select(
-        id_col, key, "_p", F.col(qty).cast("long").alias("_q"), F.col(f"_run_{qty}").cast("long").alias("_psum"), "_s0"
+    scanned = keyed_scan(requests.withColumn("_start", start.cast("long")), [key], order)
+    rows = scanned.select(
+        id_col, key, "_pos", "_start", F.col(change).cast("long").alias("_change"), F.floor((F.col("_pos") - 1) / SLICE_ROWS).alias("_slice"), "_n"
     ).checkpoint()
-    state = base.groupBy(key).agg(F.first("_s0").alias("_c")).withColumn("_last", F.lit(0).cast("long")).checkpoint()
-    refusals = None
-    for _ in range(rounds):
-        cand = base.join(state.select(key, "_last", "_c"), key).filter((F.col("_p") > F.col("_last")) & (F.col("_psum") + F.col("_c") < 0))
-        nxt = cand.groupBy(key).agg(F.min_by(F.struct("_p", "_q"), "_p").alias("_r")).select(
-            key, F.col("_r._p").alias("_rp"), F.col("_r._q").alias("_rq")
-        ).checkpoint()
-        if nxt.isEmpty():
-            break
-        refusals = nxt if refusals is None else refusals.unionByName(nxt)
-        state = (
-            state.join(nxt, key, "left")
-            .select(key, F.coalesce("_rp", "_last").alias("_last"), (F.col("_c") - F.coalesce("_rq", F.lit(0))).alias("_c"))
-            .checkpoint()
-        )
-    pending = (
-        base.join(state.select(key, "_last", "_c"), key)
-        .filter((F.col("_p") > F.col("_last")) & (F.col("_psum") + F.col("_c") < 0))
-        .select(key)
-        .distinct()
-        .checkpoint()
-    )
-    marks = (
-        refusals.select(key, F.col("_rp").alias("_p"), F.lit(True).alias("_ref"))
-        if refusals is not None
-        else base.select(key, "_p").limit(0).withColumn("_ref", F.lit(True))
-    )
-    tagged = base.join(marks, [key, "_p"], "left").withColumn("_ref", F.coalesce("_ref", F.lit(False)))
-    # Rows after a pending key's last found refusal are left to the fold.
-    cut = state.join(pending, key, "left_semi").select(key, F.col("_last").alias("_cut"))
-    tagged = tagged.join(cut, key, "left")
-    settled = tagged.filter(F.col("_cut").isNull() | (F.col("_p") <= F.col("_cut"))).withColumn(
-        "_bump", F.when(F.col("_ref"), -F.col("_q")).otherwise(F.lit(0)).cast("long")
-    )
-    rescanned = keyed_scan(settled, [key], [F.col("_p")], sums=["_bump"], pos_col="_sp", size_col="_sn")
-    settled_out = rescanned.select(
-        id_col,
-        key,
-        (~F.col("_ref")).alias("accepted"),
-        (F.col("_psum") + F.col("_s0") + F.col("_run__bump")).alias("level_after"),
-    )
-    rest = tagged.filter(F.col("_cut").isNotNull() & (F.col("_p") > F.col("_cut")))
-    if fold is None:
-        return settled_out
-    starts = state.join(pending, key, "left_semi").join(base.select(key, F.col("_p").alias("_last"), "_psum"), [key, "_last"]).select(
-        key, (F.col("_psum") + F.col("_c")).alias("_level0")
-    )
-    folded = rest.select(id_col, key, "_p", "_q").join(starts, key).groupBy(key).applyInPandas(fold, settled_out.schema)
-    return settled_out.unionByName(folded)
+    schema = rows.select(F.col(key).alias("key"), "_slice", "_start").schema
+
+    def effect(part: pd.DataFrame) -> pd.DataFrame:
+        lows, shifts = slice_effect(part.sort_values("_pos")["_change"].dropna().astype("int64"))
+        return pd.DataFrame({"key": part["key"].iloc[:1], "_slice": part["_slice"].iloc[:1], "_start": part["_start"].iloc[:1], "lows": [lows], "shifts": [shifts]})
+
+    def chain(slices: pd.DataFrame) -> pd.DataFrame:
+        slices = slices.sort_values("_slice")
+        stock, before = int(slices["_start"].iloc[0]), []
+        for lows, shifts in zip(slices["lows"], slices["shifts"]):
+            before.append(stock)
+            stock += int(shifts[np.searchsorted(lows, stock, side="right") - 1])
+        return slices[["key", "_slice"]].assign(_start=before)
+
+    long = rows.filter(F.col("_n") > SLICE_ROWS).withColumn("key", F.col(key))
+    effects = long.groupBy("key", "_slice").applyInPandas(effect, schema.simpleString()[7:-1].replace(":", " ") + ", lows array<long>, shifts array<long>")
+    before = effects.groupBy("key").applyInPandas(chain, schema)
+    before = before.select(F.col("key").alias("_key"), F.col("_slice").alias("_at"), F.col("_start").alias("_before"))
+
+    row = F.struct("_pos", F.col(id_col).alias("id"), F.col("_change").alias("change"))
+    slices = rows.groupBy(key, "_slice").agg(F.array_sort(F.collect_list(row)).alias("rows"), F.first("_start").alias("_start"))
+    slices = slices.join(before, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_slice") == F.col("_at")), "left")
+
+    def step(state: Column, request: Column) -> Column:
+        accepted = F.coalesce(state["left"] + request["change"] >= 0, F.lit(False))
+        left = F.when(accepted, state["left"] + request["change"]).otherwise(state["left"])
+        done = F.struct(request["id"].alias("id"), accepted.alias("accepted"), left.alias("left"))
+        return F.struct(left.alias("left"), F.concat(state["done"], F.array(done)).alias("done"))
+
+    kind = rows.schema[id_col].dataType.simpleString()
+    none = F.array().cast(f"array<struct<id:{kind},accepted:boolean,left:bigint>>")
+    first = F.struct(F.coalesce("_before", "_start").alias("left"), none.alias("done"))
+    decided = slices.select(key, F.explode(F.aggregate("rows", first, step)["done"]).alias("d"))
+    return decided.select(F.col("d.id").alias(id_col), key, F.col("d.accepted").alias("accepted"), F.col("d.left").alias("left_after"))

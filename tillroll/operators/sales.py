@@ -24,6 +24,11 @@ def completed_sales(t: RetailTables) -> DataFrame:
     return t.sale_headers.filter(is_completed("status"))
 
 
+def dated_sales(t: RetailTables) -> DataFrame:
+    """Completed sales with a known date, for series and calendar groups."""
+    return completed_sales(t).filter(F.col("sale_date").isNotNull())
+
+
 def lines_with_sales(t: RetailTables, completed_only: bool = True, sale_cols=("customer_id", "sale_date")) -> DataFrame:
     """Distinct lines joined to their sale header (inner: lines of missing sales drop out)."""
     sales = completed_sales(t) if completed_only else t.sale_headers

@@ -222,6 +222,7 @@ def funnel_time_to_convert(spark: SparkSession, root: str) -> DataFrame:
     t = RetailTables(spark, root)
     per = (
         distinct_events(t)
+        .filter(F.col("session_id").isNotNull())
         .groupBy("session_id")
         .agg(
             F.min("created_at").alias("first_at"),
@@ -243,7 +244,7 @@ def funnel_time_to_convert(spark: SparkSession, root: str) -> DataFrame:
 FUNNEL_TIME_TO_CONVERT_SQL = """
 WITH e AS (SELECT DISTINCT * FROM funnel_events),
 p AS (SELECT session_id, min(created_at) AS f, max(created_at) FILTER (WHERE event_type = 'purchase') AS l
-      FROM e GROUP BY 1 HAVING count(*) FILTER (WHERE event_type = 'purchase') > 0),
+      FROM e WHERE session_id IS NOT NULL GROUP BY 1 HAVING count(*) FILTER (WHERE event_type = 'purchase') > 0),
 m AS (SELECT session_id, floor(epoch(l - f) / 60)::BIGINT AS minutes FROM p)
 SELECT count(*), round(avg(minutes), 2), min(minutes), max(minutes) FROM m
 """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.expr import AS_OF, conform, day_of, lit_date, sunday_week, whole_months
 from tillroll.operators.ordering import keyed_scan
-from tillroll.operators.sales import completed_sales, distinct_lines
+from tillroll.operators.sales import completed_sales, dated_sales, distinct_lines
 from tillroll.session import new_run_path
 from tillroll.sources.tables import RetailTables
 
@@ -195,7 +195,7 @@ def daily_features(spark: SparkSession, root: str) -> DataFrame:
     Windows run over daily rows, bounded by the calendar.
     """
     t = RetailTables(spark, root)
-    d = completed_sales(t).groupBy(day_of("sale_date").alias("sale_day")).agg(
+    d = dated_sales(t).groupBy(day_of("sale_date").alias("sale_day")).agg(
         F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
     w = Window.orderBy("sale_day")
@@ -231,7 +231,7 @@ def daily_features(spark: SparkSession, root: str) -> DataFrame:
 
 DAILY_FEATURES_SQL = """
 WITH d AS (SELECT CAST(sale_date AS DATE) AS sale_day, sum(total_amount) AS revenue, count(*) AS orders FROM sale_headers
-           WHERE lower(status) = 'completed' GROUP BY 1)
+           WHERE lower(status) = 'completed' AND sale_date IS NOT NULL GROUP BY 1)
 SELECT sale_day, revenue, orders, dayofweek(sale_day) + 1,
        floor((dayofyear(sale_day) + 7 - (dayofweek(sale_day) + 1)) / 7)::INT,
        CASE WHEN dayofweek(sale_day) IN (0, 6) THEN 1 ELSE 0 END, CASE WHEN day(sale_day) IN (1, 15) THEN 1 ELSE 0 END,
@@ -298,9 +298,9 @@ def churn_training_set(spark: SparkSession, root: str, as_of: str = AS_OF, min_t
     return conform(out, CUSTOMER_FEATURES_COLUMNS)
 
 
+# The stored lifetime spend is left out: it includes purchases of the period to predict.
 MODEL_FEATURES = (
     "months_as_customer",
-    "total_spent",
     "avg_order_value",
     "std_order_value",
     "total_orders",

@@ -272,7 +272,7 @@ OLAP_QOQ_COLUMNS = "year int, quarter int, revenue decimal(22,2), prev_revenue d
 def olap_qoq(spark: SparkSession, root: str) -> DataFrame:
     """Quarterly fact revenue against the calendar-previous quarter (across year ends)."""
     f = fact_with_dims(RetailTables(spark, root))
-    q = f.groupBy(F.year("sale_date").alias("year"), F.quarter("sale_date").alias("quarter")).agg(
+    q = f.filter("sale_date IS NOT NULL").groupBy(F.year("sale_date").alias("year"), F.quarter("sale_date").alias("quarter")).agg(
         F.sum("line_total").alias("revenue")
     ).withColumn("_qi", F.col("year") * 4 + F.col("quarter"))
     prev = q.select((F.col("_qi") + 1).alias("_qi"), F.col("revenue").alias("prev_revenue"))
@@ -284,7 +284,7 @@ def olap_qoq(spark: SparkSession, root: str) -> DataFrame:
 
 OLAP_QOQ_SQL = (
     FACT_DIMS_SQL
-    + """, q AS (SELECT year(sale_date) AS y, quarter(sale_date) AS qt, sum(line_total) AS r FROM f GROUP BY 1, 2)
+    + """, q AS (SELECT year(sale_date) AS y, quarter(sale_date) AS qt, sum(line_total) AS r FROM f WHERE sale_date IS NOT NULL GROUP BY 1, 2)
 SELECT a.y, a.qt, a.r, b.r, round(100.0 * (a.r - b.r)::DOUBLE / nullif(b.r, 0)::DOUBLE, 2)
 FROM q a LEFT JOIN q b ON b.y * 4 + b.qt = a.y * 4 + a.qt - 1
 """
@@ -328,7 +328,7 @@ OLAP_MOVING_AVERAGE_COLUMNS = "sale_day date, revenue decimal(22,2), ma7 double"
 def olap_moving_average(spark: SparkSession, root: str) -> DataFrame:
     """Seven-row moving average of daily fact revenue (windows over daily rows)."""
     f = fact_with_dims(RetailTables(spark, root))
-    d = f.groupBy(F.to_date("sale_date").alias("sale_day")).agg(F.sum("line_total").alias("revenue"))
+    d = f.filter("sale_date IS NOT NULL").groupBy(F.to_date("sale_date").alias("sale_day")).agg(F.sum("line_total").alias("revenue"))
     w = Window.orderBy("sale_day").rowsBetween(-6, 0)
     out = d.withColumn("ma7", F.avg(F.col("revenue").cast("double")).over(w))
     return conform(out, OLAP_MOVING_AVERAGE_COLUMNS)
@@ -336,7 +336,7 @@ def olap_moving_average(spark: SparkSession, root: str) -> DataFrame:
 
 OLAP_MOVING_AVERAGE_SQL = (
     FACT_DIMS_SQL
-    + """, d AS (SELECT CAST(sale_date AS DATE) AS sale_day, sum(line_total) AS revenue FROM f GROUP BY 1)
+    + """, d AS (SELECT CAST(sale_date AS DATE) AS sale_day, sum(line_total) AS revenue FROM f WHERE sale_date IS NOT NULL GROUP BY 1)
 SELECT sale_day, revenue, avg(revenue::DOUBLE) OVER (ORDER BY sale_day NULLS FIRST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) FROM d
 """
 )

@@ -340,9 +340,8 @@ def erase_subjects(
     customers = anonymize_customers(t.customers, requests)
     customers.write.mode("overwrite").parquet(f"{out_dir}/customers")
     ids = requests.select("customer_id").distinct()
-    events = t.funnel_events.join(ids, "customer_id", "left_anti").unionByName(
-        t.funnel_events.filter(F.col("customer_id").isNull())
-    )
+    # An anti join keeps the events of anonymous visitors.
+    events = t.funnel_events.join(ids, "customer_id", "left_anti")
     events.write.mode("overwrite").parquet(f"{out_dir}/funnel_events")
     for name, older in (older_customer_versions or {}).items():
         anonymize_customers(older, requests).write.mode("overwrite").parquet(f"{out_dir}/history/{name}")

@@ -20,9 +20,9 @@ from tillroll.sources.schemas import TABLE_DDL, schema_of
 from tillroll.sources.tables import RetailTables
 
 # Accepted e-mail shape, matched against the whole value.
-EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
+EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 # A phone number is exactly ten ASCII digits.
-PHONE_PATTERN = r"^[0-9]{10}$"
+PHONE_PATTERN = r"^[0-9]{10}\z"
 
 FINDING_COLUMNS = "check_name string, record_id long"
 
@@ -465,6 +465,8 @@ FOREIGN_KEYS = (
     ("sale_details", "product_id", "products", "product_id"),
     ("inventory_transactions", "product_id", "products", "product_id"),
     ("inventory_transactions", "created_by", "employees", "employee_id"),
+    ("funnel_events", "customer_id", "customers", "customer_id"),
+    ("ab_test_results", "customer_id", "customers", "customer_id"),
 )
 
 # Allowed values of enumerated columns, matched exactly.

@@ -12,14 +12,15 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.expr import AS_OF, TAX_RATE, conform, day_of, days_between, is_completed, lit_date, money, price_range
 from tillroll.operators.sales import distinct_lines
-from tillroll.session import work_path
-from tillroll.sources.tables import RetailTables
+from tillroll.session import new_run_path, work_path
+from tillroll.sources.tables import RetailTables, read_if_written
 
 OPEN_END = "9999-12-31"
 
@@ -226,58 +227,60 @@ def daily_summary_frame(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """A warehouse folder: versioned table folders, a manifest, a job log and a load checkpoint."""
+    """A warehouse folder: table folders, a manifest and a job log.
+
+    A manifest row names the folders that make up each table and how far the sales have
+    been loaded. Rows are only added, and the newest counts; so one write switches
+    tables and checkpoint together, and a run that stops before it changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _read_json_dir(self, name: str) -> list[dict]:
-        path = f"{self.root}/{name}"
-        try:
-            return [json.loads(r.value) for r in self.spark.read.text(path).collect()]
-        except Exception:
-            return []
+    def _add_rows(self, name: str, rows: list[dict]) -> None:
+        lines = self.spark.createDataFrame([(json.dumps(row, sort_keys=True),) for row in rows], "line string")
+        lines.coalesce(1).write.mode("append").parquet(f"{self.root}/{name}")
 
     def manifest(self) -> dict:
-        rows = self._read_json_dir("_manifest")
-        return rows[0] if rows else {}
+        """The newest manifest: its number, tables (folders by table name) and checkpoint."""
+        rows = read_if_written(self.spark, f"{self.root}/_manifests")
+        found = [json.loads(row.line) for row in rows.collect()] if rows is not None else []
+        nothing = {"number": 0, "tables": {}, "checkpoint": {"last_sale_id": -1, "last_time": "1900-01-01 00:00:00"}}
+        return max(found, key=lambda row: row["number"], default=nothing)
 
     def checkpoint(self) -> dict:
         """Highest loaded sale id and time; -1 and 1900-01-01 when nothing is loaded yet."""
-        rows = self._read_json_dir("_checkpoint")
-        return rows[0] if rows else {"last_sale_id": -1, "last_time": "1900-01-01 00:00:00"}
+        return self.manifest()["checkpoint"]
 
     def table(self, name: str) -> DataFrame | None:
-        version = self.manifest().get(name)
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/{name}/{version}")
+        folders = self.manifest()["tables"].get(name)
+        return self.read(name, folders) if folders else None
+
+    def read(self, name: str, folders: list[str]) -> DataFrame:
+        # A table that is partitioned by date has no file to tell its columns while it is empty.
+        columns = {"fact_sales": SALES_FACT_COLUMNS, "daily_summary": DAILY_SUMMARY_COLUMNS}.get(name)
+        reader = self.spark.read.schema(columns) if columns else self.spark.read
+        return reduce(DataFrame.unionByName, [reader.parquet(f"{self.root}/{name}/{folder}") for folder in folders])
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
-        version = uuid.uuid4().hex
-        writer = df.write.mode("overwrite")
+        """Write rows to a new folder of a table; they count once a manifest names it."""
+        folder = uuid.uuid4().hex
+        writer = df.write
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(f"{self.root}/{name}/{version}")
-        return version
-
-    def _write_json(self, name: str, obj: dict) -> None:
-        self.spark.createDataFrame([(json.dumps(obj, sort_keys=True),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{self.root}/{name}")
-
-    def publish(self, versions: dict[str, str], checkpoint: dict | None, log: list[dict]) -> None:
-        """Switch the manifest to the new versions, then log and advance the checkpoint."""
-        manifest = self.manifest()
-        manifest.update(versions)
-        self._write_json("_manifest", manifest)
-        if log:
-            self.spark.createDataFrame([(json.dumps(r, sort_keys=True),) for r in log], "value string").coalesce(1).write.mode(
-                "append"
-            ).text(f"{self.root}/_job_log")
-        if checkpoint is not None:
-            self._write_json("_checkpoint", checkpoint)
+            writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        writer.parquet(f"{self.root}/{name}/{folder}")
+        return folder
+
+    def publish(self, replaced: dict[str, str], added: dict[str, str], checkpoint: dict) -> None:
+        """Make new folders the whole of some tables, or a further part of others."""
+        now = self.manifest()
+        tables = now["tables"] | {name: [folder] for name, folder in replaced.items()}
+        tables |= {name: [*tables.get(name, []), folder] for name, folder in added.items()}
+        self._add_rows("_manifests", [{"number": now["number"] + 1, "tables": tables, "checkpoint": checkpoint}])
+
+    def log(self, steps: list[dict]) -> None:
+        self._add_rows("_job_log", steps)
 
 
 def default_warehouse_dir(spark: SparkSession, root: str) -> str:
@@ -286,70 +289,67 @@ def default_warehouse_dir(spark: SparkSession, root: str) -> str:
     return work_path(spark, "tillroll", "warehouse", tag)
 
 
+def _run_steps(wh: Warehouse, steps: list[tuple]) -> tuple[dict[str, str], list[dict]]:
+    """Write each (table, rows, partition column); rows may be a function of the folders
+    written so far. Logs every step's row count, or the error that ends the run."""
+    folders, log = {}, []
+    for name, rows, partition_by in steps:
+        try:
+            folders[name] = wh.write(name, rows(folders) if callable(rows) else rows, partition_by)
+            log.append({"step": name, "status": "SUCCESS", "rows": wh.read(name, [folders[name]]).count()})
+        except Exception as error:
+            wh.log([*log, {"step": name, "status": "FAILED", "error": str(error)[:500]}])
+            raise
+    return folders, log
+
+
+def _last_sale(fact: DataFrame, before: int) -> int:
+    last = fact.agg(F.max("sale_id").alias("last")).first().last
+    return before if last is None else max(before, int(last))
+
+
 def full_refresh(spark: SparkSession, t: RetailTables, warehouse_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Rebuild dimensions, date dimension, sales fact and daily summary; returns the written fact."""
     wh = Warehouse(spark, warehouse_dir)
-    versions, log = {}, []
-    steps = []
-    prior_c = wh.table("dim_customer")
-    prior_p = wh.table("dim_product")
-    dim_c = scd2_customer_load(t, prior_c if prior_c is not None else empty_like(spark, SCD2_CUSTOMER_COLUMNS), as_of)
-    dim_p = scd2_product_load(t, prior_p if prior_p is not None else empty_like(spark, SCD2_PRODUCT_COLUMNS), as_of)
-    fact = sales_fact_frame(t)
-    steps.append(("dim_customer", dim_c, None))
-    steps.append(("dim_product", dim_p, None))
-    steps.append(("dim_date", dim_date_frame(spark), None))
-    steps.append(("fact_sales", fact, "date_key"))
-    for name, df, part in steps:
-        try:
-            versions[name] = wh.write(name, df, part)
-            written = spark.read.parquet(f"{wh.root}/{name}/{versions[name]}")
-            log.append({"step": name, "status": "SUCCESS", "rows": written.count()})
-        except Exception as exc:
-            log.append({"step": name, "status": "FAILED", "error": str(exc)[:500]})
-            wh.publish({}, None, log)
-            raise
-    fact_written = spark.read.parquet(f"{wh.root}/fact_sales/{versions['fact_sales']}")
-    summary = daily_summary_frame(fact_written, t.customers)
-    versions["daily_summary"] = wh.write("daily_summary", summary, "date_key")
-    log.append({"step": "daily_summary", "status": "SUCCESS"})
-    mark = fact_written.agg(F.max("sale_id").alias("m")).collect()[0]["m"]
-    checkpoint = {"last_sale_id": int(mark) if mark is not None else -1, "last_time": f"{as_of} 00:00:00"}
-    wh.publish(versions, checkpoint, log)
-    return conform(fact_written, SALES_FACT_COLUMNS)
+    prior_c, prior_p = wh.table("dim_customer"), wh.table("dim_product")
+    steps = [
+        ("dim_customer", scd2_customer_load(t, prior_c if prior_c is not None else empty_like(spark, SCD2_CUSTOMER_COLUMNS), as_of), None),
+        ("dim_product", scd2_product_load(t, prior_p if prior_p is not None else empty_like(spark, SCD2_PRODUCT_COLUMNS), as_of), None),
+        ("dim_date", dim_date_frame(spark), None),
+        ("fact_sales", sales_fact_frame(t), "date_key"),
+        ("daily_summary", lambda done: daily_summary_frame(wh.read("fact_sales", [done["fact_sales"]]), t.customers), "date_key"),
+    ]
+    folders, log = _run_steps(wh, steps)
+    fact = wh.read("fact_sales", [folders["fact_sales"]])
+    wh.publish(folders, {}, {"last_sale_id": _last_sale(fact, -1), "last_time": f"{as_of} 00:00:00"})
+    wh.log(log)
+    return conform(fact, SALES_FACT_COLUMNS)
 
 
 def incremental_refresh(spark: SparkSession, t: RetailTables, warehouse_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Append facts of completed sales above the checkpoint id and version customers changed since it.
+    """Append facts of completed sales above the checkpoint id, and version the customers that
+    changed since it or are not in the dimension yet.
 
-    The appended rows are written as a new fact version that unions the previous
-    one with the new rows, and the manifest and checkpoint move only after that
-    write succeeds; a stopped run leaves the old version current, so a restart
-    neither loses nor duplicates facts. The daily summary is not refreshed.
+    Only the new facts are written. They and the new checkpoint count from the same
+    manifest write on, so a stopped run can be started again without losing or
+    repeating facts. The daily summary is not refreshed. Returns the whole fact.
     """
     wh = Warehouse(spark, warehouse_dir)
-    cp = wh.checkpoint()
-    last_id = int(cp["last_sale_id"])
-    since = F.to_timestamp_ntz(F.lit(cp["last_time"]))
-    changed_customers = t.customers.filter(F.col("updated_at") > since)
-    prior_c = wh.table("dim_customer")
-    versions, log = {}, []
-    if prior_c is not None:
-        changed_t = t.with_tables(customers=changed_customers)
-        dim_c = scd2_customer_load(changed_t, prior_c, as_of)
-        versions["dim_customer"] = wh.write("dim_customer", dim_c)
-        log.append({"step": "dim_customer", "status": "SUCCESS"})
+    loaded = wh.checkpoint()
+    last_id, since = int(loaded["last_sale_id"]), F.to_timestamp_ntz(F.lit(loaded["last_time"]))
+    steps, prior = [], wh.table("dim_customer")
+    if prior is not None:
+        known = prior.select("customer_id", F.lit(True).alias("_known")).distinct()
+        changed = t.customers.join(known, "customer_id", "left").filter((F.col("updated_at") > since) | F.col("_known").isNull())
+        steps.append(("dim_customer", scd2_customer_load(t.with_tables(customers=changed.select(*t.customers.columns)), prior, as_of), None))
     new_sales = t.sale_headers.filter(F.col("sale_id") > F.lit(last_id))
-    new_fact = fact_rows(distinct_lines(t), new_sales, t.products, t.customers)
-    old = wh.table("fact_sales")
-    combined = new_fact if old is None else conform(old, SALES_FACT_COLUMNS).unionByName(new_fact)
-    versions["fact_sales"] = wh.write("fact_sales", combined, "date_key")
-    fact_written = spark.read.parquet(f"{wh.root}/fact_sales/{versions['fact_sales']}")
-    log.append({"step": "fact_sales", "status": "SUCCESS"})
-    mark = fact_written.agg(F.max("sale_id").alias("m")).collect()[0]["m"]
-    checkpoint = {"last_sale_id": max(last_id, int(mark) if mark is not None else -1), "last_time": f"{as_of} 00:00:00"}
-    wh.publish(versions, checkpoint, log)
-    return conform(fact_written, SALES_FACT_COLUMNS)
+    steps.append(("fact_sales", fact_rows(distinct_lines(t), new_sales, t.products, t.customers), "date_key"))
+    folders, log = _run_steps(wh, steps)
+    added = {"fact_sales": folders.pop("fact_sales")}
+    last = _last_sale(wh.read("fact_sales", list(added.values())), last_id)
+    wh.publish(folders, added, {"last_sale_id": last, "last_time": f"{as_of} 00:00:00"})
+    wh.log(log)
+    return conform(wh.table("fact_sales"), SALES_FACT_COLUMNS)
 
 
 def warehouse_full_refresh(spark: SparkSession, root: str, as_of: str = AS_OF, warehouse_dir: str | None = None) -> DataFrame:
@@ -371,13 +371,13 @@ FACT_DAILY_SUMMARY_SQL = FACT_DAILY_SUMMARY_SQL_TEMPLATE.format(fact=SALES_FACT_
 def fact_daily_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Daily summary per (date, customer state) over the sales fact, written by date partition.
 
-    Dynamic partition overwrite replaces exactly the dates present in this run,
-    so refreshing a date replaces its summary rows whole.
+    Each run writes a new folder, unless one is given: there it replaces exactly the
+    dates that it covers, and other dates stay.
     """
     t = RetailTables(spark, root)
     summary = daily_summary_frame(sales_fact_frame(t), t.customers)
-    target = out_dir or f"{default_warehouse_dir(spark, root)}/daily_summary_refresh"
-    summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(target)
+    target = out_dir or new_run_path(spark, "daily_summary")
+    summary.hint("rebalance", "date_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(target)
     return conform(spark.read.parquet(target), DAILY_SUMMARY_COLUMNS)
 
 

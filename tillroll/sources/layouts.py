@@ -5,11 +5,13 @@ partition columns touches only the needed folders. Because Spark prunes
 partitions only on partition columns, `read_sales_months` turns a sale-date
 range into the matching year/month predicates itself. Every job writes to a new
 folder and checks what it wrote before it publishes, so a failed run never
-leaves a half-updated layout behind.
+leaves a half-updated layout behind. Rows are rebalanced by partition before a
+write: adaptive execution splits a large partition over tasks and joins small ones.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,7 @@ def write_sales_by_month(sales: DataFrame, path: str) -> None:
     """Write sale headers partitioned by year and month of sale date, rows clustered by partition."""
     (
         with_month_columns(sales)
-        .repartition("year", "month")
+        .hint("rebalance", "year", "month")
         .sortWithinPartitions("sale_date", "sale_id")
         .write.mode("overwrite")
         .partitionBy("year", "month")
@@ -57,7 +59,7 @@ def write_id_buckets(df: DataFrame, key: str, buckets: int, path: str) -> None:
     """
     (
         df.withColumn("bucket", F.pmod(F.col(key), F.lit(buckets)).cast("int"))
-        .repartition(buckets, "bucket")
+        .hint("rebalance", "bucket")
         .sortWithinPartitions(key)
         .write.mode("overwrite")
         .partitionBy("bucket")
@@ -76,7 +78,7 @@ def write_list_partitioned(df: DataFrame, col: str, lists: dict[str, list[str]],
         cond = F.col(col).isin(*values)
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
     tagged = df.withColumn("list_group", label)
-    tagged.filter(F.col("list_group").isNotNull()).repartition("list_group").write.mode("overwrite").partitionBy(
+    tagged.filter(F.col("list_group").isNotNull()).hint("rebalance", "list_group").write.mode("overwrite").partitionBy(
         "list_group"
     ).parquet(path)
     return tagged.filter(F.col("list_group").isNull()).drop("list_group")
@@ -111,10 +113,11 @@ def archive_months(
 ) -> DataFrame:
     """Move months before `cut` from a live month layout to an archive.
 
-    Lines follow their sale's month; lines whose sale is missing stay live. The
-    archived rows are written and counted back against the source counts before
-    the remaining months are published as a new live version. Returns one row
-    per (table_name, period) archived.
+    Lines follow their sale's month; lines whose sale is missing stay live. Each run
+    adds a folder of its own to the archive and touches no earlier one. Its rows are
+    counted back against the source counts before the remaining months are published
+    as a new live version. Returns one row per (table_name, period) archived, none if
+    all months before `cut` have been moved already.
     """
     cut_idx = month_index(F.to_timestamp_ntz(F.lit(cut)))
     h = live_headers.withColumn("_mi", F.col("year") * 12 + F.col("month"))
@@ -133,24 +136,18 @@ def archive_months(
         .unionByName(period(old_l).groupBy("period").count().withColumn("table_name", F.lit("sale_details")))
     )
     expected = expected.checkpoint()
-    old_h.drop("_mi").write.mode("overwrite").partitionBy("year", "month").parquet(f"{archive_path}/sale_headers")
-    old_l.drop("_mi").write.mode("overwrite").partitionBy("year", "month").parquet(f"{archive_path}/sale_details")
-    written = []
-    for table in ("sale_headers", "sale_details"):
-        try:
-            back = spark.read.parquet(f"{archive_path}/{table}")
-            written.append(period(back).groupBy("period").count().withColumn("table_name", F.lit(table)))
-        except Exception:
-            continue
-    if written:
-        got = reduce(lambda a, b: a.unionByName(b), written)
-        mismatch = expected.exceptAll(got).count() + got.exceptAll(expected).count()
-    else:
-        mismatch = expected.count()
+    run, written = uuid.uuid4().hex, []
+    for table, rows in (("sale_headers", old_h.drop("_mi")), ("sale_details", old_l.drop("_mi"))):
+        folder = f"{archive_path}/{table}/run={run}"
+        rows.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(folder)
+        back = spark.read.schema(rows.schema).parquet(folder)
+        written.append(period(back).groupBy("period").count().withColumn("table_name", F.lit(table)))
+    got = written[0].unionByName(written[1])
+    mismatch = expected.exceptAll(got).count() + got.exceptAll(expected).count()
     if mismatch:
         raise RuntimeError(f"archive check failed: {mismatch} period counts differ; live layout left unchanged")
-    keep_h.drop("_mi").write.mode("overwrite").partitionBy("year", "month").parquet(f"{new_live_path}/sale_headers")
-    keep_l.drop("_mi", "year", "month").write.mode("overwrite").parquet(f"{new_live_path}/sale_details")
+    keep_h.drop("_mi").hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(f"{new_live_path}/sale_headers")
+    keep_l.drop("_mi", "year", "month").write.parquet(f"{new_live_path}/sale_details")
     return expected.select("table_name", "period", F.col("count").alias("rows_archived"))
 
 

@@ -7,6 +7,7 @@ pushes filters into every scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,17 @@ from tillroll.session import ensure_work_dir
 from tillroll.sources.schemas import FIXED_SIZE_TABLES, TABLE_DDL, schema_of
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at path, or None if nothing was ever written there. Any other
+    failure to read is an error, not an empty table."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class RetailTables:
     """The bundle of retail tables stored under one folder."""
 
