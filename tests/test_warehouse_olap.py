@@ -95,3 +95,11 @@ def test_incremental_load_after_a_stop(spark, small_dir, tmp_path, monkeypatch,
     assert got.groupBy("sale_detail_id").count().filter("count > 1").count() == 0
     known = w.Warehouse(spark, str(tmp_path)).table("dim_customer").filter("is_current").select("customer_id").distinct()
     assert t.customers.select("customer_id").exceptAll(known).count() == 0
+
+
+def test_lookup_dimensions(spark, small_dir):
+    t, rows = RetailTables(spark, small_dir), w.dim_lookups(spark, small_dir).collect()
+    regions = {(r.attribute_1, r.attribute_2) for r in rows if r.dimension == "geography"}
+    assert ("North Province", "north_east") in regions and ("Central Province", "central") in regions
+    assert sum(r.dimension == "geography" for r in rows) == t.customers.select("city", "state").distinct().count()
+    assert sum(r.dimension == "employee" for r in rows) == t.employees.count()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.expr import AS_OF, TAX_RATE, conform, day_of, days_between, is_completed, lit_date, money, price_range
 from tillroll.operators.sales import distinct_lines
+from tillroll.plans.maintenance import REGION_STATES
 from tillroll.session import new_run_path, work_path
 from tillroll.sources.tables import RetailTables, read_if_written
 
@@ -473,7 +474,8 @@ DIM_LOOKUPS_COLUMNS = "dimension string, key long, name string, attribute_1 stri
 
 
 def dim_lookups(spark: SparkSession, root: str) -> DataFrame:
-    """Employee (with manager name), payment-method (with payment class) and geography dimension rows."""
+    """Employee (with manager name), payment-method (with payment class) and geography dimension
+    rows; the latter are cities with their state and sales region, null for states in none."""
     t = RetailTables(spark, root)
     mgr = t.employees.select(F.col("employee_id").alias("manager_id"), F.col("name").alias("manager_name"))
     emp = t.employees.join(mgr, "manager_id", "left").select(
@@ -489,10 +491,9 @@ def dim_lookups(spark: SparkSession, root: str) -> DataFrame:
         F.lit("payment_method").alias("dimension"), F.col("payment_method_id").alias("key"), F.col("method_name").alias("name"),
         pay_class.alias("attribute_1"), F.col("processing_fee_percentage").cast("string").alias("attribute_2"),
     )
-    geo = (
-        t.customers.select("city", "state", "country").distinct()
-        .withColumn("key", F.xxhash64("city", "state", "country"))
-        .select(F.lit("geography").alias("dimension"), "key", F.col("city").alias("name"), F.col("state").alias("attribute_1"),
-                F.col("country").alias("attribute_2"))
+    region = F.coalesce(*[F.when(F.col("state").isin(states), F.lit(name)) for name, states in REGION_STATES.items()])
+    geo = t.customers.select("city", "state").distinct().select(
+        F.lit("geography").alias("dimension"), F.xxhash64("city", "state").alias("key"), F.col("city").alias("name"),
+        F.col("state").alias("attribute_1"), region.alias("attribute_2"),
     )
     return conform(emp.unionByName(pay).unionByName(geo), DIM_LOOKUPS_COLUMNS)
