@@ -49,7 +49,7 @@ def _odd_word_length(t: Measured) -> bool:
 
 def _few_letters(t: Measured) -> bool:
     raw = t.text.encode()
-    return len(raw) - len(raw.translate(None, _LETTERS)) < 0.6 * t.word_chars
+    return len(raw) - len(raw.translate(None, _LETTERS)) < 0.4 * t.word_chars
 
 
 def _capitals(t: Measured) -> bool:

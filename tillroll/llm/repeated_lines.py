@@ -21,17 +21,16 @@ def _hash(salt: int, *parts: Column) -> Column:
     return F.xxhash64(F.lit(salt), *parts)
 
 
-def _line_windows(text: Column) -> Column:
-    """The windows of a text: two hashes (128 bits together), first and last line."""
+def _worded_lines(text: Column) -> Column:
+    """The lines with a word: their number in the text and two hashes, 128 bits together."""
     lines = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(i.alias("at"), line.alias("line")))
     worded = F.filter(lines, lambda x: F.regexp_like(x["line"], F.lit("[^ \\t\\x0B\\f\\r]")))
-    hashed = F.transform(worded, lambda x: F.struct(x["at"].alias("at"), _hash(1, x["line"]).alias("a"), _hash(2, x["line"]).alias("b")))
-    return hashed
+    return F.transform(worded, lambda x: F.struct(x["at"].alias("at"), _hash(1, x["line"]).alias("a"), _hash(2, x["line"]).alias("b")))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Later occurrences of repeated windows: doc_id, text_hash, first_line, last_line."""
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), _line_windows(F.col("text")).alias("w"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), _worded_lines(F.col("text")).alias("w"))
     rows = rows.where(F.size("w") >= WINDOW_LINES)
     shifted = F.arrays_zip(
         F.col("w").alias("x"), F.slice("w", 2, F.size("w")).alias("y"), F.slice("w", 3, F.size("w")).alias("z")
