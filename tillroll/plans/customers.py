@@ -949,7 +949,7 @@ def above_category_average(spark: SparkSession, root: str) -> DataFrame:
     # One row per category id present in the catalogue: a small side, broadcast.
     means = p.groupBy("category_id").agg(F.avg("price").alias("_avg"))
     out = (
-        p.join(F.broadcast(means), "category_id")
+        p.join(means, "category_id")
         .filter(F.col("price") > F.col("_avg"))
         .withColumn("category_avg", F.col("_avg").cast("double"))
     )

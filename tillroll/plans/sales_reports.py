@@ -355,8 +355,8 @@ def category_performance(spark: SparkSession, root: str) -> DataFrame:
     nprod = t.products.groupBy("category_id").agg(F.count(F.lit(1)).alias("products"))
     # Both aggregates have at most one row per category, a fixed-size lookup.
     base = (
-        cats.join(F.broadcast(nprod), "category_id", "left")
-        .join(F.broadcast(agg), "category_id", "left")
+        cats.join(nprod, "category_id", "left")
+        .join(agg, "category_id", "left")
         .fillna(0, subset=["products", "orders", "units"])
         .withColumn("revenue", F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(20,2)")))
     )
@@ -400,7 +400,7 @@ def product_category_share(spark: SparkSession, root: str) -> DataFrame:
     # One row per category id: bounded by the category lookup, so it is broadcast
     # instead of joining every product through a 40-key shuffle.
     per_cat = prods.groupBy("category_id").agg(F.sum("revenue").alias("category_revenue"))
-    out = prods.join(F.broadcast(per_cat), "category_id", "inner").withColumn(
+    out = prods.join(per_cat, "category_id", "inner").withColumn(
         "share_pct",
         F.when(F.col("category_revenue") == 0, F.lit(0.0)).otherwise(pct(F.col("revenue"), F.col("category_revenue"))),
     )

@@ -74,10 +74,6 @@ TABLE_DDL: dict[str, str] = {
     ),
 }
 
-# Lookup tables whose size is fixed by the business, not by data volume:
-# they are the only sides this library broadcasts without a runtime check.
-FIXED_SIZE_TABLES = ("categories", "customer_tiers", "payment_methods", "employees")
-
 
 def schema_of(name: str) -> StructType:
     """The declared StructType of an operational table."""

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.session import ensure_work_dir
-from tillroll.sources.schemas import FIXED_SIZE_TABLES, TABLE_DDL, schema_of
+from tillroll.sources.schemas import TABLE_DDL, schema_of
 
 
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
@@ -43,10 +42,7 @@ class RetailTables:
             return self._overrides[name]
         if name not in TABLE_DDL:
             raise KeyError(f"unknown table {name!r}")
-        df = self.spark.read.schema(schema_of(name)).parquet(self.path(name))
-        if name in FIXED_SIZE_TABLES:
-            return F.broadcast(df)
-        return df
+        return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
 
     def with_tables(self, **frames: DataFrame) -> "RetailTables":
         """A copy of the bundle in which some tables are replaced by frames."""
