@@ -10,6 +10,7 @@ CASES = [
     (d.customer_search, d.CUSTOMER_SEARCH_SQL),
     (d.product_search_page, d.PRODUCT_SEARCH_PAGE_SQL),
     (d.keyset_sale_export, d.KEYSET_SALE_EXPORT_SQL),
+    (d.resume_sale_export, d.RESUME_SALE_EXPORT_SQL),
 ]
 
 
@@ -120,3 +121,9 @@ def test_newsletter_opt_out(spark, request, which):
 def test_product_search_ranked(spark, request, which):
     dd = request.getfixturevalue(which)
     assert_same(d.product_search_ranked(spark, dd), d.PRODUCT_SEARCH_RANKED_SQL, dd)
+
+
+def test_export_goes_on_after_any_cursor(spark, small_dir):
+    whole = d.resume_sale_export(spark, small_dir).orderBy("sale_date", "sale_id").collect()
+    rest = d.resume_sale_export(spark, small_dir, whole[99].next_cursor).orderBy("sale_date", "sale_id").collect()
+    assert len(whole) > 100 and rest == whole[100:]

@@ -8,6 +8,7 @@ them with `to_json`, keeping null fields.
 
 from __future__ import annotations
 
+import base64
 import json
 
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from tillroll.functions.expr import conform
 from tillroll.operators.ordering import keyed_scan
 from tillroll.operators.sales import completed_sales, distinct_lines
+from tillroll.session import new_run_path
 from tillroll.sources.tables import RetailTables
 
 _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -380,14 +382,13 @@ def keyset_sale_export(spark: SparkSession, root: str, slice_size: int = 100000,
     """Cut all sales into deterministic slices by (sale_date, sale_id) and summarize each slice.
 
     A slice is the next `slice_size` rows strictly after the previous slice's last
-    key; positions come from a skew-safe ordered scan. When `out_dir` is given,
-    the sales are written there partitioned by slice.
+    key; positions come from a skew-safe ordered scan. The sales are written
+    partitioned by slice, to `out_dir` or a fresh folder.
     """
     t = RetailTables(spark, root)
     scanned = keyed_scan(t.sale_headers, [], [F.col("sale_date"), F.col("sale_id")])
     sliced = scanned.withColumn("slice", F.ceil(F.col("_pos") / slice_size).cast("int"))
-    if out_dir:
-        sliced.drop("_pos", "_n").write.mode("overwrite").partitionBy("slice").parquet(out_dir)
+    sliced.drop("_pos", "_n").write.partitionBy("slice").parquet(out_dir or new_run_path(spark, "sale_export"))
     out = sliced.groupBy("slice").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min_by("sale_id", "_pos").alias("first_sale_id"),
@@ -471,3 +472,38 @@ tf AS (SELECT product_id, term, count(*) AS tf FROM w WHERE term IN ('smart', 's
 df AS (SELECT term, count(*) AS df FROM tf GROUP BY 1)
 SELECT product_id, CAST(count(*) AS INT), sum(tf * ln((SELECT count(*) FROM products)::DOUBLE / df)) FROM tf JOIN df USING (term) GROUP BY 1
 """
+
+
+RESUME_SALE_EXPORT_COLUMNS = (
+    "sale_id long, sale_date timestamp_ntz, customer_id long, status string, total_amount decimal(12,2), next_cursor string"
+)
+
+
+def sale_cursor(sale_id: int, sale_date: str) -> str:
+    """The cursor of a sale, from its id and its date as 'YYYY-MM-DD HH:MM:SS.ffffff'."""
+    return base64.b64encode(f"{sale_id}:{sale_date}".encode()).decode()
+
+
+def resume_sale_export(
+    spark: SparkSession, root: str, cursor: str = sale_cursor(0, "2024-07-01 00:00:00.000000"), out_dir: str | None = None
+) -> DataFrame:
+    """Export the dated sales that come after a cursor by (sale_date, sale_id), each with the
+    cursor from which the export can go on after it.
+
+    The sales are written with all their columns, to `out_dir` or a fresh folder.
+    """
+    last_id, last_date = base64.b64decode(cursor).decode().split(":", 1)
+    date, since = F.col("sale_date"), F.to_timestamp_ntz(F.lit(last_date))
+    later = (date >= since) & ((date > since) | (F.col("sale_id") > int(last_id)))
+    text = F.concat_ws(":", F.col("sale_id"), F.date_format(date, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    sales = RetailTables(spark, root).sale_headers.filter(later).withColumn("next_cursor", F.base64(text.cast("binary")))
+    folder = out_dir or new_run_path(spark, "sale_export")
+    sales.write.parquet(folder)
+    return conform(spark.read.parquet(folder), RESUME_SALE_EXPORT_COLUMNS)
+
+
+RESUME_SALE_EXPORT_SQL = """
+SELECT sale_id, sale_date, customer_id, status, total_amount,
+       to_base64(encode(sale_id::VARCHAR || ':' || strftime(sale_date, '%Y-%m-%d %H:%M:%S.%f'))) AS next_cursor
+FROM sale_headers WHERE (sale_date, sale_id) > (TIMESTAMP '2024-07-01', 0) AND sale_date IS NOT NULL
+"""
