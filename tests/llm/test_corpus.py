@@ -126,6 +126,26 @@ def test_repeated_lines(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_passages_inside_paragraphs(spark):
+    passage = "It rained on the hills for nine days and nights. The river rose above the old mill by the bridge! Who had left the upper gate open? Nobody in the village could say."
+    short = "All rights reserved. See terms. Thank you."
+    rows = [
+        (1, f"A first start. {passage} An end of its own.\n{short}"),
+        (2, f"Another start\n\nand more. {passage} Its tail.  Two spaces.\n{short}"),
+        (3, f"{passage}\nA next paragraph. {short}"),
+        (4, f"Before.\n{passage} After."),
+        (5, f"Last. {passage}"),
+    ]
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {
+        1: rows[0][1],
+        2: f"Another start\n\nand more. Its tail.  Two spaces.\n{short}",
+        3: f"A next paragraph. {short}",
+        4: "Before.\nAfter.",
+        5: "Last.",
+    }
+
+
 def test_repeated_lines_odd_rows(spark):
     text = "one\ntwo\nthree"
     rows = [(1, text), (1, text), (2, text + "\nfour"), (3, None), (4, ""), (None, "x\n" + text)]

@@ -1,10 +1,12 @@
 """Removal of passages that documents repeat, by overlapping three-line windows.
 
-Every three consecutive lines of a text are hashed as one window. A window that
-occurs more than once in the corpus stays where it comes first, by doc_id and
-then by place in the text; the lines under its later occurrences go. Overlapping
-windows together cover a repeated passage of any length. Blank lines don't count
-as lines of a window and go only within a removed passage.
+Paragraphs are first broken into one line per sentence, so that a passage is found
+in the middle of a paragraph too. Every three consecutive lines of a text are hashed
+as one window. A window that occurs more than once in the corpus stays where it
+comes first, by doc_id and then by place in the text; the lines under its later
+occurrences go. Overlapping windows together cover a repeated passage of any
+length. Blank lines don't count as lines of a window and go only within a removed
+passage.
 """
 
 from __future__ import annotations
@@ -15,49 +17,65 @@ from pyspark.sql import functions as F
 from tillroll.session import ensure_work_dir
 
 WINDOW_LINES = 3
+#: Characters that a window within one or two paragraphs must have, so that stock phrases
+#: of a few short sentences, such as a license line, stay.
+SENTENCE_CHARS = 100
+#: The space after a sentence.
+SENTENCE_END = r"(?<=[.!?]) "
 
 
-def _hash(salt: int, *parts: Column) -> Column:
-    return F.xxhash64(F.lit(salt), *parts)
+def broken_lines(text: Column) -> Column:
+    """The text's lines, one per sentence, each with the number of its paragraph."""
 
+    def sentences(paragraph: Column, i: Column) -> Column:
+        return F.transform(F.split(paragraph, SENTENCE_END, -1), lambda line: F.struct(i.alias("paragraph"), line.alias("line")))
 
-def _worded_lines(text: Column) -> Column:
-    """The lines with a word: their number in the text and two hashes, 128 bits together."""
-    lines = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(i.alias("at"), line.alias("line")))
-    worded = F.filter(lines, lambda x: F.regexp_like(x["line"], F.lit("[^ \\t\\x0B\\f\\r]")))
-    return F.transform(worded, lambda x: F.struct(x["at"].alias("at"), _hash(1, x["line"]).alias("a"), _hash(2, x["line"]).alias("b")))
+    return F.flatten(F.transform(F.split(text, "\n", -1), sentences))
+
+
+def joined_lines(lines: Column) -> Column:
+    """The text of broken lines: a space within a paragraph, a line break between two."""
+
+    def with_mark(x: Column, i: Column) -> Column:
+        before = F.get(lines, i - 1)["paragraph"]
+        return F.concat(F.when(i == 0, "").when(before == x["paragraph"], " ").otherwise("\n"), x["line"])
+
+    return F.array_join(F.transform(lines, with_mark), "")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Later occurrences of repeated windows: doc_id, text_hash, first_line, last_line."""
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), _worded_lines(F.col("text")).alias("w"))
+    numbered = F.transform(broken_lines(F.col("text")), lambda x, i: F.struct(i.alias("at"), x["paragraph"].alias("paragraph"), x["line"].alias("line")))
+    worded = F.filter(numbered, lambda x: F.regexp_like(x["line"], F.lit("[^ \\t\\x0B\\f\\r]")))
+    size, digest = lambda x: F.length(x["line"]).alias("size"), lambda x: F.xxhash64(x["line"]).alias("hash")
+    hashed = F.transform(worded, lambda x: F.struct(x["at"].alias("at"), x["paragraph"].alias("paragraph"), size(x), digest(x)))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), hashed.alias("w"))
     rows = rows.where(F.size("w") >= WINDOW_LINES)
     shifted = F.arrays_zip(
         F.col("w").alias("x"), F.slice("w", 2, F.size("w")).alias("y"), F.slice("w", 3, F.size("w")).alias("z")
     )
-    windows = rows.select("doc_id", "text_hash", F.explode(F.slice(shifted, 1, F.size("w") - 2)).alias("t")).select(
-        _hash(3, F.col("t.x.a"), F.col("t.y.a"), F.col("t.z.a")).alias("a"),
-        _hash(4, F.col("t.x.b"), F.col("t.y.b"), F.col("t.z.b")).alias("b"),
+    # Read twice below: splitting the texts again costs less than storing all windows.
+    windows = rows.select("doc_id", "text_hash", F.explode(F.slice(shifted, 1, F.size("w") - 2)).alias("t"))
+    long = F.col("t.x.size") + F.col("t.y.size") + F.col("t.z.size") >= SENTENCE_CHARS
+    windows = windows.where(long | (F.col("t.z.paragraph") - F.col("t.x.paragraph") >= WINDOW_LINES - 1)).select(
+        F.xxhash64("t.x.hash", "t.y.hash", "t.z.hash").alias("window"),
         "doc_id",
         "text_hash",
         F.col("t.x.at").alias("first_line"),
         F.col("t.z.at").alias("last_line"),
     )
-    # The windows are read twice below, and hold no text.
-    windows = windows.checkpoint()
     place = F.struct("doc_id", "text_hash", "first_line")
-    firsts = (
-        windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    )
-    return windows.join(firsts, ["a", "b"]).where(place > F.col("first")).select("doc_id", "text_hash", "first_line", "last_line")
+    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return windows.join(firsts, "window").where(place > F.col("first")).select("doc_id", "text_hash", "first_line", "last_line")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages removed from `text`, and `n_chars`, where
-    there is one, set to the new length. `lines_removed` is added.
+    there is one, set to the new length. `lines_removed` is added, a sentence being
+    a line.
 
     Texts under three lines with a word are never changed, and null texts stay
-    null. Rows that repeat both id and text count as one document: they keep the
+    null. Windows that span fewer than three paragraphs count from SENTENCE_CHARS on. Rows that repeat both id and text count as one document: they keep the
     same lines. Null ids come first in the order of occurrences. No row is
     dropped; a text whose every line is repeated becomes empty.
     """
@@ -70,11 +88,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), covered.alias("_covered"))
     )
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
-    lines = F.split("text", "\n", -1)
-    joined = docs.join(removed, same, "left").withColumn("_lines", F.when(F.col("_covered").isNotNull(), lines))
+    changed = F.col("_covered").isNotNull()
+    joined = docs.join(removed, same, "left").withColumn("_lines", F.when(changed, broken_lines(F.col("text"))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
-    text = F.when(F.col("_covered").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
-    out = joined.withColumn("text", text).withColumn("lines_removed", F.when(F.col("_covered").isNull(), 0).otherwise(F.size("_covered")))
+    joined = joined.withColumn("_kept", F.when(changed, F.transform(kept, lambda i: F.get("_lines", i))))
+    out = joined.withColumn("text", F.when(changed, joined_lines(F.col("_kept"))).otherwise(F.col("text")))
+    out = out.withColumn("lines_removed", F.when(changed, F.size("_covered")).otherwise(0))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*[c for c in docs.columns if c != "lines_removed"], "lines_removed")
