@@ -50,12 +50,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     size, digest = lambda x: F.length(x["line"]).alias("size"), lambda x: F.xxhash64(x["line"]).alias("hash")
     hashed = F.transform(worded, lambda x: F.struct(x["at"].alias("at"), x["paragraph"].alias("paragraph"), size(x), digest(x)))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), hashed.alias("w"))
-    rows = rows.where(F.size("w") >= WINDOW_LINES)
+    # Texts too short for a window are not filtered out first: the filter would split all texts again.
+    n_windows = F.greatest(F.size("w") - (WINDOW_LINES - 1), F.lit(0))
     shifted = F.arrays_zip(
         F.col("w").alias("x"), F.slice("w", 2, F.size("w")).alias("y"), F.slice("w", 3, F.size("w")).alias("z")
     )
     # Read twice below: splitting the texts again costs less than storing all windows.
-    windows = rows.select("doc_id", "text_hash", F.explode(F.slice(shifted, 1, F.size("w") - 2)).alias("t"))
+    windows = rows.select("doc_id", "text_hash", F.explode(F.slice(shifted, 1, n_windows)).alias("t"))
     long = F.col("t.x.size") + F.col("t.y.size") + F.col("t.z.size") >= SENTENCE_CHARS
     windows = windows.where(long | (F.col("t.z.paragraph") - F.col("t.x.paragraph") >= WINDOW_LINES - 1)).select(
         F.xxhash64("t.x.hash", "t.y.hash", "t.z.hash").alias("window"),
