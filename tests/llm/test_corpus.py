@@ -146,6 +146,12 @@ def test_passages_inside_paragraphs(spark):
     }
 
 
+def test_filter_after_line_removal_splits_no_text_again(spark):
+    out = repeated_lines.remove_repeated_lines(frame(spark, [(1, "a. b. c.")]).checkpoint())
+    splits = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count(repeated_lines.SENTENCE_END)
+    assert splits(out.where("trim(text) = ''")) == splits(out) > 0
+
+
 def test_repeated_lines_odd_rows(spark):
     text = "one\ntwo\nthree"
     rows = [(1, text), (1, text), (2, text + "\nfour"), (3, None), (4, ""), (None, "x\n" + text)]

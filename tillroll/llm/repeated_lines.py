@@ -93,7 +93,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     joined = docs.join(removed, same, "left").withColumn("_lines", F.when(changed, broken_lines(F.col("text"))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
     joined = joined.withColumn("_kept", F.when(changed, F.transform(kept, lambda i: F.get("_lines", i))))
-    out = joined.withColumn("text", F.when(changed, joined_lines(F.col("_kept"))).otherwise(F.col("text")))
+    # A filter on the new text can't move below explode, where it would build the lines anew for each line.
+    text = F.when(changed, joined_lines(F.col("_kept"))).otherwise(F.col("text"))
+    out = joined.withColumn("text", F.explode(F.array(text)))
     out = out.withColumn("lines_removed", F.when(changed, F.size("_covered")).otherwise(0))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
