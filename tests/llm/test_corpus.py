@@ -146,6 +146,14 @@ def test_passages_inside_paragraphs(spark):
     }
 
 
+def test_long_passage_of_short_sentences(spark):
+    """No three of its sentences have 100 characters, but all together have."""
+    passage = " ".join(f"The {x} was {y} then." for x, y in zip("mill road gate barn well".split(), "old wet shut red dry".split()))
+    rows = [(1, f"A first start. {passage} An end."), (2, f"Another start. {passage} Its own tail.")]
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "Another start. Its own tail."}
+
+
 def test_filter_after_line_removal_splits_no_text_again(spark):
     out = repeated_lines.remove_repeated_lines(frame(spark, [(1, "a. b. c.")]).checkpoint())
     splits = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count(repeated_lines.SENTENCE_END)

@@ -4,8 +4,8 @@ Paragraphs are first broken into one line per sentence, so that a passage is fou
 in the middle of a paragraph too. Every three consecutive lines of a text are hashed
 as one window. A window that occurs more than once in the corpus stays where it
 comes first, by doc_id and then by place in the text; the lines under its later
-occurrences go. Overlapping windows together cover a repeated passage of any
-length. Blank lines don't count as lines of a window and go only within a removed
+occurrences go. Overlapping windows are merged, so that they cover a repeated passage
+of any length. Blank lines don't count as lines of a window and go only within a removed
 passage.
 """
 
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tillroll.session import ensure_work_dir
 
 WINDOW_LINES = 3
-#: Characters that a window within one or two paragraphs must have, so that stock phrases
+#: Characters that a passage within one or two paragraphs must have, so that stock phrases
 #: of a few short sentences, such as a license line, stay.
-SENTENCE_CHARS = 100
+PASSAGE_CHARS = 100
 #: The space after a sentence.
 SENTENCE_END = r"(?<=[.!?]) "
 
@@ -45,10 +45,9 @@ def joined_lines(lines: Column) -> Column:
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Later occurrences of repeated windows: doc_id, text_hash, first_line, last_line."""
-    numbered = F.transform(broken_lines(F.col("text")), lambda x, i: F.struct(i.alias("at"), x["paragraph"].alias("paragraph"), x["line"].alias("line")))
+    numbered = F.transform(broken_lines(F.col("text")), lambda x, i: F.struct(i.alias("at"), x["line"].alias("line")))
     worded = F.filter(numbered, lambda x: F.regexp_like(x["line"], F.lit("[^ \\t\\x0B\\f\\r]")))
-    size, digest = lambda x: F.length(x["line"]).alias("size"), lambda x: F.xxhash64(x["line"]).alias("hash")
-    hashed = F.transform(worded, lambda x: F.struct(x["at"].alias("at"), x["paragraph"].alias("paragraph"), size(x), digest(x)))
+    hashed = F.transform(worded, lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("hash")))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), hashed.alias("w"))
     # Texts too short for a window are not filtered out first: the filter would split all texts again.
     n_windows = F.greatest(F.size("w") - (WINDOW_LINES - 1), F.lit(0))
@@ -56,41 +55,57 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         F.col("w").alias("x"), F.slice("w", 2, F.size("w")).alias("y"), F.slice("w", 3, F.size("w")).alias("z")
     )
     # Read twice below: splitting the texts again costs less than storing all windows.
-    windows = rows.select("doc_id", "text_hash", F.explode(F.slice(shifted, 1, n_windows)).alias("t"))
-    long = F.col("t.x.size") + F.col("t.y.size") + F.col("t.z.size") >= SENTENCE_CHARS
-    windows = windows.where(long | (F.col("t.z.paragraph") - F.col("t.x.paragraph") >= WINDOW_LINES - 1)).select(
+    windows = rows.select("doc_id", "text_hash", F.explode(F.slice(shifted, 1, n_windows)).alias("t")).select(
         F.xxhash64("t.x.hash", "t.y.hash", "t.z.hash").alias("window"),
         "doc_id",
         "text_hash",
         F.col("t.x.at").alias("first_line"),
         F.col("t.z.at").alias("last_line"),
     )
+    # Most windows occur once, so they are counted by hash alone before places are compared.
+    repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    windows = windows.join(repeated, "window").checkpoint()
     place = F.struct("doc_id", "text_hash", "first_line")
-    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    firsts = windows.groupBy("window").agg(F.min(place).alias("first"))
     return windows.join(firsts, "window").where(place > F.col("first")).select("doc_id", "text_hash", "first_line", "last_line")
 
 
+def merged_passages(spans: Column) -> Column:
+    """Passages made of the windows that share lines, from an ordered array of windows."""
+    begins = F.filter(spans, lambda s, i: (i == 0) | (s["first_line"] > F.get(spans, i - 1)["last_line"]))
+    ends = F.filter(spans, lambda s, i: (i == F.size(spans) - 1) | (F.get(spans, i + 1)["first_line"] > s["last_line"]))
+    return F.zip_with(begins, ends, lambda a, b: F.struct(a["first_line"].alias("first_line"), b["last_line"].alias("last_line")))
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages removed from `text`, and `n_chars`, where
     there is one, set to the new length. `lines_removed` is added, a sentence being
     a line.
 
     Texts under three lines with a word are never changed, and null texts stay
-    null. Windows that span fewer than three paragraphs count from SENTENCE_CHARS on. Rows that repeat both id and text count as one document: they keep the
+    null. Passages that span fewer than three paragraphs count from PASSAGE_CHARS
+    on. Rows that repeat both id and text count as one document: they keep the
     same lines. Null ids come first in the order of occurrences. No row is
     dropped; a text whose every line is repeated becomes empty.
     """
-    spans = F.col("spans")
-    covered = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["first_line"], s["last_line"]))))
     removed = (
         repeated_windows(docs)
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("first_line", "last_line")).alias("spans"))
-        .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), covered.alias("_covered"))
+        .agg(F.array_sort(F.collect_set(F.struct("first_line", "last_line"))).alias("spans"))
+        .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), merged_passages(F.col("spans")).alias("_passages"))
     )
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
-    changed = F.col("_covered").isNotNull()
-    joined = docs.join(removed, same, "left").withColumn("_lines", F.when(changed, broken_lines(F.col("text"))))
+    joined = docs.join(removed, same, "left").withColumn("_lines", F.when(F.col("_passages").isNotNull(), broken_lines(F.col("text"))))
+
+    def counts(passage: Column) -> Column:
+        first, last = passage["first_line"], passage["last_line"]
+        size = F.aggregate(F.slice("_lines", first + 1, last - first + 1), F.lit(-1), lambda n, x: n + F.length(x["line"]) + 1)
+        paragraph = lambda i: F.get("_lines", i)["paragraph"]
+        return (size >= PASSAGE_CHARS) | (paragraph(last) - paragraph(first) >= WINDOW_LINES - 1)
+
+    covered = F.flatten(F.transform(F.filter("_passages", counts), lambda p: F.sequence(p["first_line"], p["last_line"])))
+    joined = joined.withColumn("_covered", covered)
+    changed = F.coalesce(F.size("_covered") > 0, F.lit(False))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
     joined = joined.withColumn("_kept", F.when(changed, F.transform(kept, lambda i: F.get("_lines", i))))
     # A filter on the new text can't move below explode, where it would build the lines anew for each line.
