@@ -154,6 +154,20 @@ def test_long_passage_of_short_sentences(spark):
     assert got == {1: rows[0][1], 2: "Another start. Its own tail."}
 
 
+def test_passages_inside_long_sentences(spark):
+    """Of 50 words without a full stop, at most ten stay at either end, whatever stands around."""
+    rng = random.Random(7)
+    words = lambda n: ["".join(rng.choice("abcdeinorstxé") for _ in range(rng.randint(3, 8))) for _ in range(n)]
+    passages = [words(50) for _ in range(60)] + [["tell"] * 25 + ["each"] * 25]
+    rows = [(i + 100 * k, " ".join([*words(rng.randint(0, 30)), *p, *words(rng.randint(0, 30))])) for k in (0, 1) for i, p in enumerate(passages)]
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(frame(spark, rows)).collect()}
+    for (i, text), passage in zip(rows[len(passages) :], passages):
+        assert got[i - 100] == rows[i - 100][1] or i == 160
+        assert len(got[i].split()) <= len(text.split()) - 30
+        around = text.split(" ".join(passage))
+        assert got[i].startswith(around[0]) and got[i].endswith(around[1])
+
+
 def test_filter_after_line_removal_splits_no_text_again(spark):
     out = repeated_lines.remove_repeated_lines(frame(spark, [(1, "a. b. c.")]).checkpoint())
     splits = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count(repeated_lines.SENTENCE_END)

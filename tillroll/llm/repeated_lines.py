@@ -1,7 +1,7 @@
 """Removal of passages that documents repeat, by overlapping three-line windows.
 
-Paragraphs are first broken into one line per sentence, so that a passage is found
-in the middle of a paragraph too. Every three consecutive lines of a text are hashed
+Paragraphs are first broken into one line per sentence, and long sentences into short
+lines, so that a passage is found in the middle of a paragraph or sentence too. Every three consecutive lines of a text are hashed
 as one window. A window that occurs more than once in the corpus stays where it
 comes first, by doc_id and then by place in the text; the lines under its later
 occurrences go. Overlapping windows are merged, so that they cover a repeated passage
@@ -22,13 +22,30 @@ WINDOW_LINES = 3
 PASSAGE_CHARS = 100
 #: The space after a sentence.
 SENTENCE_END = r"(?<=[.!?]) "
+#: Words that a line within a paragraph has at most.
+LINE_WORDS = 10
+#: Spaces at which a longer sentence is broken: before words with a rare first letter, then,
+#: in parts that are still too long, before more and more frequent ones, in the end before
+#: any. The words alone set the places, so at most LINE_WORDS words at either end of a
+#: passage depend on what stands around it, and 50 words hold three equal lines anywhere.
+BREAKS = [" (?=[^abcdehilnorstu])", " (?=[bnsu])", " (?=[clr])", " (?=[dhi])", " (?=[ao])", " "]
+
+
+def _parts(line: Column, breaks: list[str]) -> Column:
+    """The line itself up to LINE_WORDS words, or else its parts."""
+    if not breaks:
+        return F.array(line)
+    parts = F.flatten(F.transform(F.split(line, breaks[0], -1), lambda part: _parts(part, breaks[1:])))
+    return F.when(F.substring_index(line, " ", LINE_WORDS) == line, F.array(line)).otherwise(parts)
 
 
 def broken_lines(text: Column) -> Column:
-    """The text's lines, one per sentence, each with the number of its paragraph."""
+    """The text's lines, one per sentence or part of a long one, each with the number of
+    its paragraph."""
 
     def sentences(paragraph: Column, i: Column) -> Column:
-        return F.transform(F.split(paragraph, SENTENCE_END, -1), lambda line: F.struct(i.alias("paragraph"), line.alias("line")))
+        parts = F.flatten(F.transform(F.split(paragraph, SENTENCE_END, -1), lambda line: _parts(line, BREAKS)))
+        return F.transform(parts, lambda line: F.struct(i.alias("paragraph"), line.alias("line")))
 
     return F.flatten(F.transform(F.split(text, "\n", -1), sentences))
 
@@ -45,16 +62,16 @@ def joined_lines(lines: Column) -> Column:
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Later occurrences of repeated windows: doc_id, text_hash, first_line, last_line."""
-    numbered = F.transform(broken_lines(F.col("text")), lambda x, i: F.struct(i.alias("at"), x["line"].alias("line")))
-    worded = F.filter(numbered, lambda x: F.regexp_like(x["line"], F.lit("[^ \\t\\x0B\\f\\r]")))
-    hashed = F.transform(worded, lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("hash")))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), hashed.alias("w"))
-    # Texts too short for a window are not filtered out first: the filter would split all texts again.
+    worded = lambda x: F.regexp_like(x["line"], F.lit("[^ \\t\\x0B\\f\\r]"))
+    hashes = F.transform(broken_lines(F.col("text")), lambda x: F.when(worded(x), F.xxhash64(x["line"])))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), hashes.alias("hashes"))
+    # Read twice below: the hashes of all lines take less room than their windows, and less time than splitting again.
+    numbered = F.transform("hashes", lambda x, i: F.struct(i.alias("at"), x.alias("hash")))
+    rows = rows.checkpoint().select("doc_id", "text_hash", F.filter(numbered, lambda x: x["hash"].isNotNull()).alias("w"))
     n_windows = F.greatest(F.size("w") - (WINDOW_LINES - 1), F.lit(0))
     shifted = F.arrays_zip(
         F.col("w").alias("x"), F.slice("w", 2, F.size("w")).alias("y"), F.slice("w", 3, F.size("w")).alias("z")
     )
-    # Read twice below: splitting the texts again costs less than storing all windows.
     windows = rows.select("doc_id", "text_hash", F.explode(F.slice(shifted, 1, n_windows)).alias("t")).select(
         F.xxhash64("t.x.hash", "t.y.hash", "t.z.hash").alias("window"),
         "doc_id",
@@ -79,8 +96,8 @@ def merged_passages(spans: Column) -> Column:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages removed from `text`, and `n_chars`, where
-    there is one, set to the new length. `lines_removed` is added, a sentence being
-    a line.
+    there is one, set to the new length. `lines_removed` is added, a sentence or part
+    of a long one being a line.
 
     Texts under three lines with a word are never changed, and null texts stay
     null. Passages that span fewer than three paragraphs count from PASSAGE_CHARS
