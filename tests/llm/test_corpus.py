@@ -95,6 +95,14 @@ def test_items_are_found_in_long_documents(spark):
     assert contamination.find_items(frame(spark, []), table).count() == 0
 
 
+def test_items_are_found_in_any_case(spark):
+    item = "Which École stands by the old mill in the north of town?"
+    docs = frame(spark, [(1, f"so they asked: {item.upper()} and left"), (2, f"so they asked: {item.lower()} and left"), (3, "nothing of the kind was asked here")])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {(r.doc_id, r.containment) for r in contamination.find_items(docs, items).collect()} == {(1, 1.0), (2, 1.0)}
+    assert [r.doc_id for r in contamination.remove_contaminated(docs, items).collect()] == [3]
+
+
 def test_item_blocks_give_the_same_pairs(spark, monkeypatch):
     docs = frame(spark, [(i, " ".join(f"w{i + k}" for k in range(20))) for i in range(30)])
     items = docs.selectExpr("doc_id as item_id", "text")

@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,11 @@ BLOCK_SHINGLES = 4_000_000
 _FILTER_BITS = 24
 
 
+def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of the texts in lower case, so that a change of case hides no item."""
+    return text_shingles(pc.utf8_lower(texts))
+
+
 class ItemIndex:
     """Sketches and shingles of a block of items, in arrays that tasks share."""
 
@@ -66,7 +72,7 @@ def _item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
     """The items' shingles in blocks of bounded size, one block in memory at a time."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in row_slices(batch)):
-            found, begins = text_shingles(part.column(1))
+            found, begins = _shingles(part.column(1))
             lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(found.view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column(0), lists], ["item_id", "shingles"])
 
@@ -90,7 +96,7 @@ def _index(ids: list, lists: list[np.ndarray]) -> ItemIndex:
 
 def find_items(docs: DataFrame, items: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
     """Pairs of a document and an item of which it holds `threshold` or more of the
-    distinct five-word shingles: doc_id, item_id, containment.
+    distinct five-word shingles, in upper or lower case: doc_id, item_id, containment.
 
     Items under five words count as one shingle, which only a text of the same
     words has. Null and wordless texts hold nothing and are held by nothing;
@@ -104,7 +110,7 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = CONTAINMENT
     def search(index) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (p for batch in batches for p in row_slices(batch)):
-                text, item, share = index.value.search(*text_shingles(part.column(1)), threshold)
+                text, item, share = index.value.search(*_shingles(part.column(1)), threshold)
                 found = [part.column(0).take(pa.array(text)), pa.array(index.value.ids[item], pa.int64()), pa.array(share, pa.float64())]
                 yield pa.RecordBatch.from_arrays(found, ["doc_id", "item_id", "containment"])
 
@@ -121,7 +127,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, threshold: float = CO
     def clean(index):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (p for batch in batches for p in row_slices(batch)):
-                text, _, _ = index.value.search(*text_shingles(part.column("text")), threshold)
+                text, _, _ = index.value.search(*_shingles(part.column("text")), threshold)
                 keep = np.ones(part.num_rows, bool)
                 keep[text] = False
                 yield part.filter(pa.array(keep))
