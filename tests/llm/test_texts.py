@@ -201,3 +201,9 @@ def test_main_text_of_pages(spark):
         assert got[i].text == f"Head & line\n\nFirst para graph {i}\n\nSecond, a > b\n\nx\n\ny"
     assert got[9].text == got[10].text == "" and got[11].text == "only this" and len(got) == 8
     assert all(r.n_chars == len(r.text) for r in got.values())
+
+
+@pytest.mark.parametrize("wrapper", ['<div class="has-sidebar">', '<article class="post category-social">', '<div class="sidebar"><article>', '<form id="search">', '<div class="widget"><main>'])
+def test_names_of_wrappers_hide_no_article(wrapper):
+    page = f'{wrapper}<h2 id="share-prices-fall">Prices</h2><p>They fell again today.</p><div class="share">Send</div><div class="comments"><p>{"Too long a comment. " * 9}</div>'
+    assert [text for _, text in web_text.page_blocks(page)] == ["Prices", "They fell again today."]

@@ -42,10 +42,17 @@ _BLOCKS = frozenset(
 #: Elements that a page's text ends in; containers are all other blocks.
 _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr tbody thead tfoot caption blockquote pre figcaption ul ol dl table".split())
 _NOT_TEXT = frozenset("aside button dialog footer form menu nav option select title".split())
-#: Words in class, id or role that mark parts which are not the article.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Whole names in class, id or role of parts by others than the page's author.
+_FOREIGN = frozenset(
+    "ad ads advert adverts advertisement ad-banner comment comments comment-list comments-area comments-section consent cookie cookies cookie-banner"
+    " cookie-consent cookie-notice disqus disqus-thread sponsor sponsored".split()
+)
+#: Whole names of other parts that are not the article, unless they turn out to hold it.
 _NOT_ARTICLE = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu nav navbar navigation newsletter"
-    " notice popup promo promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "banner breadcrumb breadcrumbs footer site-footer menu main-menu nav navbar navigation nav-menu site-nav newsletter newsletter-signup notice popup promo"
+    " promotion related related-articles related-posts search search-form share share-buttons sharing sidebar social social-links social-share subscribe"
+    " toolbar widget".split()
 )
 
 
@@ -57,19 +64,24 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
     """The text blocks of a page in order, each with the generalised path of its element,
     without those in menus, footers, forms, adverts, comments and the like.
 
+    A form, or a part that only its name marks, stays if it holds `main`, the page's only
+    articles or most of its text. Adverts and comments stay only if they hold `main`.
     References are decoded, and white space becomes one space. Unclosed elements end with
     their parent, an open paragraph at the next block.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
-    blocks: list[tuple[str, str]] = []
+    stack: list[tuple[str, str, frozenset[int]]] = [("", "", frozenset())]
+    blocks: list[tuple[str, str, frozenset[int]]] = []
+    # Parts that may be hidden, by number: whether they are by others, and which hold main or articles.
+    foreign: list[bool] = []
+    never, with_main, with_article, open_article = set(), set(), set(), False
     held: list[str] = []
     at, page = 0, page or ""
 
     def flush() -> None:
         if held:
             text = " ".join(html.unescape("".join(held)).split())
-            if text and not stack[-1][2]:
-                blocks.append((stack[-1][1], text))
+            if text and never.isdisjoint(stack[-1][2]):
+                blocks.append((stack[-1][1], text, stack[-1][2]))
             held.clear()
 
     for token in _TOKEN.finditer(page):
@@ -88,17 +100,35 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
             continue
         if tag in _VOID:
             continue
-        while stack[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or stack[-1][0] == tag in ("li", "dt", "dd", "option", "tr", "td", "th"):
+        while stack[-1][0] == "p" or stack[-1][0] in _HEADINGS or stack[-1][0] == tag in ("li", "dt", "dd", "option", "tr", "td", "th"):
             stack.pop()
         _, path, hidden = stack[-1]
-        words = set(re.split(r"[^a-z]+", _attribute(_NAMES, token[4]).lower())) if "=" in token[4] else ()
-        site_header = tag == "header" and not re.search(r"/(?:article|main)\b", path)
-        hidden = hidden or tag in _NOT_TEXT or site_header or not _NOT_ARTICLE.isdisjoint(words)
+        if tag == "main":
+            with_main |= hidden
+        elif tag == "article":
+            with_article |= hidden
+            open_article = open_article or not hidden
+        words = set(_attribute(_NAMES, token[4]).lower().replace("_", "-").split()) if "=" in token[4] else set()
+        names = set() if tag in _HEADINGS else words
+        by_tag = tag in _NOT_TEXT and tag != "form" or tag == "header" and not re.search(r"/(?:article|main)\b", path)
+        if by_tag or tag == "form" or not _FOREIGN.isdisjoint(names) or not _NOT_ARTICLE.isdisjoint(names):
+            if by_tag:
+                never.add(len(foreign))
+            hidden = hidden | {len(foreign)}
+            foreign.append(not _FOREIGN.isdisjoint(names))
         classes = "".join(f".{x}" for x in sorted(set(re.sub(r"\d+", "", _attribute(_CLASS, token[4])).split()))) if words else ""
         stack.append((tag, f"{path}/{tag}{classes}", hidden))
     held.append(page[at:])
     flush()
-    return blocks
+    size = [0] * len(foreign)
+    total = 0
+    for _, text, parts in blocks:
+        if not any(foreign[i] for i in parts):
+            total += len(text)
+            for i in parts:
+                size[i] += len(text)
+    shown = {i for i, other in enumerate(foreign) if i in with_main or not other and (2 * size[i] > total or i in with_article and not open_article)}
+    return [(path, text) for path, text, parts in blocks if parts <= shown]
 
 
 def _within(path: str, container: str) -> bool:
