@@ -207,3 +207,11 @@ def test_main_text_of_pages(spark):
 def test_names_of_wrappers_hide_no_article(wrapper):
     page = f'{wrapper}<h2 id="share-prices-fall">Prices</h2><p>They fell again today.</p><div class="share">Send</div><div class="comments"><p>{"Too long a comment. " * 9}</div>'
     assert [text for _, text in web_text.page_blocks(page)] == ["Prices", "They fell again today."]
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div", "body"])
+def test_heading_and_lead_outside_the_body_text(tag):
+    page = f'<{tag} class="post"><h1>Head</h1><p>Lead</p><div class="body"><p>{"Long text. " * 20}</p></div></{tag}>'
+    blocks = web_text.page_blocks(page)
+    path = web_text.main_container(blocks)
+    assert [text for at, text in blocks if web_text._within(at, path)][:2] == ["Head", "Lead"]

@@ -1,7 +1,7 @@
 """Main text of web pages by consensus of each host's pages.
 
 1. Every page scores its containers and votes for the deepest one that holds most of
-   its running text. Containers are named by a generalised path: the tags from the
+   its running text, widened to the article around it. Containers are named by a generalised path: the tags from the
    top with their classes, digits left out.
 2. The votes are summed per host in Spark; the path with most votes wins.
 3. Every page is read again, and its text is taken from the winning path. A page
@@ -135,17 +135,48 @@ def _within(path: str, container: str) -> bool:
     return path == container or path.startswith(container + "/")
 
 
+def _container(path: str) -> str:
+    """The path of the container that a text block stands in."""
+    parts = path.split("/")
+    while len(parts) > 1 and parts[-1].split(".")[0] in _TEXT_BLOCKS:
+        parts.pop()
+    return "/".join(parts)
+
+
+def _widened(path: str, blocks: list[tuple[str, str]]) -> str:
+    """The article or main around a container. Without one, the highest container around it
+    whose further text stands directly in it, as a heading and a lead do."""
+    parts = path.split("/")
+    tags = [part.split(".")[0] for part in parts]
+    for tag in ("article", "main"):
+        if tag in tags:
+            return "/".join(parts[: len(tags) - tags[::-1].index(tag)])
+    widest = path
+    while path:
+        parent = path.rpartition("/")[0]
+        further = [at for at, _ in blocks if _within(at, parent) and not _within(at, path)]
+        if any(_container(at) != parent for at in further):
+            break
+        # Text at the top of a page is often a link or a note; with a heading it is the article's.
+        if further and (parent or any(at.rpartition("/")[2].split(".")[0] in _HEADINGS for at in further)):
+            widest = parent
+        path = parent
+    return widest
+
+
 def main_container(blocks: list[tuple[str, str]]) -> str | None:
-    """The deepest container that holds MAIN_SHARE of the text; null without text."""
+    """The deepest container that holds MAIN_SHARE of the text, widened to the whole
+    article; null without text."""
+    if not blocks:
+        return None
     held: dict[str, int] = defaultdict(int)
     for path, text in blocks:
-        parts = path.split("/")
-        while len(parts) > 1 and parts[-1].split(".")[0] in _TEXT_BLOCKS:
-            parts.pop()
+        parts = _container(path).split("/")
         for n in range(1, len(parts) + 1):
             held["/".join(parts[:n])] += len(text)
     enough = MAIN_SHARE * held[""]
-    return max((path for path, n in held.items() if n >= enough), key=lambda path: (path.count("/"), held[path], path)) if blocks else None
+    deepest = max((path for path, n in held.items() if n >= enough), key=lambda path: (path.count("/"), held[path], path))
+    return _widened(deepest, blocks)
 
 
 def host_of(url: Column) -> Column:
