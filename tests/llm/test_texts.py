@@ -6,6 +6,7 @@ import re
 import zlib
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tillroll.llm import language, lengths, packing, personal_data, quality, tokens, web_text
@@ -158,6 +159,12 @@ def test_personal_data_formats(spark, docs, none):
     assert personal_data.personal_data(none).count() == 0
 
 
+def test_each_kind_has_its_own_threshold():
+    """Many unknown numbers with top scores don't keep secrets from being selected."""
+    rows = [("number", 99, 10_000, 5_000.0), ("secret", 99, 5, 5.0), ("secret", 80, 5, 5.0), ("secret", 10, 90, 0.0)]
+    assert personal_data.least_scores([Row(kind=k, score=s, n=n, right=r) for k, s, n, r in rows]) == {"secret": 80}
+
+
 def test_long_runs_do_not_overflow(spark):
     hard = ["a." * 50_000, "a@" + "b." * 50_000 + "c", "1 " * 50_000, "1." * 50_000, "+1" + "." * 50_000]
     got = personal_data.personal_data(spark.createDataFrame(list(enumerate(hard)), "doc_id long, text string")).collect()

@@ -6,7 +6,8 @@ every long number and every long string with a digit. Boosted trees score these
 candidates by format and context. They learn from the candidates that the patterns
 confirm or that follow a name such as `token =`; the names themselves are not among
 the features, so the same kind of string is found without them. The score from
-which a span is redacted is calibrated on candidates the trees have not seen.
+which a span is redacted is calibrated for each kind on all candidates that the trees
+have not learned from.
 
 Everything runs as column expressions and Spark ML.
 """
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import ensure_work_dir
@@ -41,7 +42,7 @@ CANDIDATES = {
 }
 CREDENTIAL_NAME = r"(?i)(?:token|key|secret|password|passwd|pwd)\W{0,6}$"
 CONTEXT_CHARS = 16
-#: Candidates that the trees learn from and are calibrated on, at most about so many.
+#: Candidates that the trees learn from, at most about so many.
 TRAINING_CANDIDATES = 20_000
 PRECISION = 0.98
 
@@ -135,46 +136,55 @@ def _features(candidates: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(out)
 
 
-def score_candidates(candidates: DataFrame) -> DataFrame | None:
-    """The candidates (row, span, known) that the trees select; None if there is nothing
-    to learn from, that is, if all or none of the candidates are known."""
+def least_scores(counts: list[Row]) -> dict[str, int]:
+    """The lowest score of each kind from which on PRECISION of its candidates are known,
+    from rows (kind, score, n, right). Kinds that never reach it are left out."""
+    least, seen = {}, {}
+    for row in sorted(counts, key=lambda row: -row.score):
+        n, right = seen.get(row.kind, (0, 0.0))
+        n, right = seen[row.kind] = n + row.n, right + row.right
+        if right >= PRECISION * n:
+            least[row.kind] = row.score
+    return least
+
+
+def select_candidates(candidates: DataFrame) -> DataFrame:
+    """The candidates (row, span, known, named) that the trees select; none if there is
+    nothing to learn from, that is, if all or none are known."""
+    named = candidates.where("false").select("row", "span")
     total = candidates.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("known").cast("int")).alias("known")).first()
     if not total.known or total.known == total.n:
-        return None
-    ready = _features(candidates).withColumn("label", F.col("known").cast("double"))
-    sample = ready.sample(min(1.0, TRAINING_CANDIDATES / total.n), seed=3).select("features", "label", (F.pmod(F.xxhash64("row", "span.start"), F.lit(10)) < 7).alias("learn"))
-    sample = sample.coalesce(4).checkpoint()
-    if sample.where("learn").select("label").distinct().count() < 2:
-        return None
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=3).fit(sample.where("learn"))
+        return named
+    share = min(0.7, TRAINING_CANDIDATES / total.n)
+    learn = F.pmod(F.xxhash64("row", "span.start", "span.kind"), F.lit(1_000_000)) < int(share * 1_000_000)
+    ready = _features(candidates).withColumn("label", F.col("known").cast("double")).withColumn("learn", learn)
+    sample = ready.where("learn").select("features", "label").coalesce(4).checkpoint()
+    if sample.select("label").distinct().count() < 2:
+        return named
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=3).fit(sample)
     score = F.floor(vector_to_array("probability")[1] * 100)
-    rest = model.transform(sample.where("not learn")).groupBy(score.alias("score")).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right"))
-    least, n, right = None, 0, 0.0
-    for row in sorted(rest.collect(), key=lambda row: -row.score):
-        n, right = n + row.n, right + row.right
-        if right >= PRECISION * n:
-            least = row.score
-    return None if least is None else model.transform(ready).where(score >= least).select("row", "span")
+    rest = model.transform(ready.where("not learn")).groupBy(F.col("span.kind").alias("kind"), score.alias("score"))
+    chosen = F.lit(False)
+    for kind, least in least_scores(rest.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right")).collect()).items():
+        chosen = chosen | ((F.col("span.kind") == kind) & (score >= least))
+    return model.transform(ready).where(chosen).select("row", "span")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in every row's whole text.
 
     doc_id, n_email, n_ip, n_card, n_phone, base_sha256 (of the list of these spans) and
-    spans (the list of all spans, with the kinds number and secret where the trees
-    select a candidate that no other span overlaps). A list is kind:start:end by start,
+    spans (the list of all spans, with the kinds number and secret where a candidate
+    that none of these spans overlaps follows a credential's name or is selected by the trees). A list is kind:start:end by start,
     in code points with the end exclusive, comma-joined. Null texts are empty; repeated
     rows each get their row; an empty table gives no rows.
     """
     found = find_spans(docs).checkpoint()
     candidates = found.select("row", "base", F.explode("candidates").alias("span"))
     overlaps = F.exists("base", lambda b: (b["start"] < F.col("span.end")) & (b["end"] > F.col("span.start")))
-    candidates = candidates.select("row", "span", (overlaps | F.regexp_like("span.before", F.lit(CREDENTIAL_NAME))).alias("known"))
-    selected = score_candidates(candidates)
-    if selected is None:
-        added = found.select("row", F.array().cast(_SPAN).alias("added")).limit(0)
-    else:
-        added = selected.groupBy("row").agg(F.collect_list("span").alias("added"))
+    named = F.regexp_like("span.before", F.lit(CREDENTIAL_NAME))
+    candidates = candidates.select("row", "span", (overlaps | named).alias("known"), named.alias("named"))
+    added = select_candidates(candidates).groupBy("row").agg(F.collect_list("span").alias("added"))
     rows = found.join(added, "row", "left").withColumn("added", F.coalesce("added", F.array().cast(_SPAN)))
     free = F.filter("added", lambda a: ~F.exists("base", lambda b: (b["start"] < a["end"]) & (b["end"] > a["start"])))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
