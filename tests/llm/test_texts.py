@@ -159,6 +159,13 @@ def test_personal_data_formats(spark, docs, none):
     assert personal_data.personal_data(none).count() == 0
 
 
+def test_named_credentials_need_no_other_rows(spark):
+    """Made-up keys that follow a name are found even where all candidates are such keys."""
+    rows = [(i, f'set token = "{hashlib.sha1(str(i).encode()).hexdigest()}"') for i in range(5)]
+    got = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 5 and all("secret:13:53" in r.spans.split(",") for r in got)
+
+
 def test_each_kind_has_its_own_threshold():
     """Many unknown numbers with top scores don't keep secrets from being selected."""
     rows = [("number", 99, 10_000, 5_000.0), ("secret", 99, 5, 5.0), ("secret", 80, 5, 5.0), ("secret", 10, 90, 0.0)]

@@ -7,7 +7,7 @@ candidates by format and context. They learn from the candidates that the patter
 confirm or that follow a name such as `token =`; the names themselves are not among
 the features, so the same kind of string is found without them. The score from
 which a span is redacted is calibrated for each kind on all candidates that the trees
-have not learned from.
+have not learned from. Candidates that follow such a name are redacted at any score.
 
 Everything runs as column expressions and Spark ML.
 """
@@ -149,9 +149,9 @@ def least_scores(counts: list[Row]) -> dict[str, int]:
 
 
 def select_candidates(candidates: DataFrame) -> DataFrame:
-    """The candidates (row, span, known, named) that the trees select; none if there is
-    nothing to learn from, that is, if all or none are known."""
-    named = candidates.where("false").select("row", "span")
+    """The candidates (row, span, known, named) that are named or that the trees select.
+    If all or none are known, there is nothing to learn from, and only the named ones are."""
+    named = candidates.where("named").select("row", "span")
     total = candidates.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("known").cast("int")).alias("known")).first()
     if not total.known or total.known == total.n:
         return named
@@ -164,7 +164,7 @@ def select_candidates(candidates: DataFrame) -> DataFrame:
     model = GBTClassifier(maxIter=10, maxDepth=3, seed=3).fit(sample)
     score = F.floor(vector_to_array("probability")[1] * 100)
     rest = model.transform(ready.where("not learn")).groupBy(F.col("span.kind").alias("kind"), score.alias("score"))
-    chosen = F.lit(False)
+    chosen = F.col("named")
     for kind, least in least_scores(rest.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right")).collect()).items():
         chosen = chosen | ((F.col("span.kind") == kind) & (score >= least))
     return model.transform(ready).where(chosen).select("row", "span")
