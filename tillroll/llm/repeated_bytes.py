@@ -148,14 +148,16 @@ def _bucket_rows(grams: np.ndarray, contexts: np.ndarray, docs: np.ndarray, comm
     if len(begins):
         sizes = np.diff(np.append(begins, len(grams)))
         repeated = np.repeat(sizes > common, sizes) & ~new_context
-        low, high = np.minimum.reduceat(docs, begins), np.maximum.reduceat(docs, begins)
-        several = np.repeat(np.add.reduceat(new_context, begins) > common, sizes) & np.repeat(low < high, sizes)
-        # Two rows of different documents stay as witnesses that the gram is shared.
-        firsts = np.flatnonzero(several & new_context)
-        unsettled[firsts] = True
-        for extreme in (low, high):
-            hit = firsts[docs[firsts] == np.repeat(extreme, sizes)[firsts]]
-            unsettled[hit[np.unique(np.repeat(begins, sizes)[hit], return_index=True)[1]]] = False
+        firsts = np.flatnonzero(new_context)
+        begins = np.searchsorted(firsts, begins)
+        sizes = np.diff(np.append(begins, len(firsts)))
+        lows, highs = np.minimum.reduceat(docs[firsts], begins), np.maximum.reduceat(docs[firsts], begins)
+        several = np.repeat((sizes > common) & (lows < highs), sizes)
+        unsettled[firsts[several]] = True
+        # Two contexts of different documents stay as witnesses that the gram is shared.
+        for extremes in (lows, highs):
+            hits = np.flatnonzero(several & (docs[firsts] == np.repeat(extremes, sizes)))
+            unsettled[firsts[hits[np.unique(np.repeat(begins, sizes)[hits], return_index=True)[1]]]] = False
     decided = repeated | unsettled
     grams = np.where(decided, mix(contexts + docs.view(np.uint64)), grams)
     return pa.RecordBatch.from_arrays(
