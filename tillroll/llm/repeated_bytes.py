@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import mix, row_slices, text_bytes
@@ -32,26 +32,28 @@ from tillroll.session import ensure_work_dir
 #: Bytes of a string that counts as repeated.
 MATCH = 50
 #: Lengths of the grams whose buckets are built one after the other.
-GRAMS = (16, 32, MATCH)
+GRAMS = (20, 36, MATCH)
 #: Offsets at which two identifiers make a longer one, from single bytes on.
-OFFSETS = (1, 2, 4, 8, 16, MATCH - 32)
-#: Strings of a long text that are worked on at once.
-PIECE = 1 << 19
+OFFSETS = (1, 2, 4, 8, 4, 16, MATCH - 36)
+#: Bytes of text that are worked on at once.
+PIECE = 1 << 18
 #: Contexts of one gram within a few megabytes of text from which on they skip its bucket.
 COMMON = 64
 
 _BYTES = mix(np.arange(256, dtype=np.uint64), salt=12)
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_NONE = np.zeros(0, np.int64)
+_ODD = mix(np.arange(len(OFFSETS) + 2, dtype=np.uint64), salt=13) | np.uint64(1)
+_LAST = np.uint64(2**64 - 1)
 
 
 def gram_identifiers(raw: np.ndarray) -> dict[int, np.ndarray]:
     """For each length of GRAMS the identifiers of all grams of the text."""
     ids, size, found = _BYTES[raw], 1, {}
-    for offset in OFFSETS:
-        ids, size = mix(ids[:-offset] * _ODD + ids[offset:]), size + offset
+    for offset, odd in zip(OFFSETS, _ODD):
+        longer = ids[:-offset] * odd
+        longer += ids[offset:]
+        ids, size = longer, size + offset
         if size in GRAMS:
-            found[size] = ids
+            found[size] = mix(ids)
     return found
 
 
@@ -64,13 +66,25 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-class Strings:
-    """The strings of MATCH bytes of a text, by start, and what is known of them."""
+def _of_row(identifiers: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Identifiers that differ between the rows of a batch."""
+    return mix(identifiers + rows.astype(np.uint64) * _ODD[-1])
+
 
-    def __init__(self, raw: np.ndarray):
-        self.ids = gram_identifiers(raw)
-        self.open = np.ones(len(self.ids[MATCH]), bool)
-        self.repeated = np.zeros(len(self.open), bool)
+class Strings:
+    """The strings of MATCH bytes in parts of texts laid end to end, by start, and what is
+    known of them. `parts` has the text's row, first byte and end of every part."""
+
+    def __init__(self, raw: np.ndarray, parts: np.ndarray):
+        rows, begins, ends = parts.T
+        stops = np.cumsum(ends - begins)
+        text = np.concatenate([raw[a:b] for a, b in zip(begins, ends)])
+        self.ids, own = gram_identifiers(text), np.repeat(np.arange(len(parts)), ends - begins)
+        n = len(self.ids[MATCH])
+        self.row, self.moved = rows[own], (begins - stops + ends - begins)[own]
+        self.first, self.last = (stops - ends + begins)[own], (stops - MATCH)[own]
+        self.open = np.arange(n) <= self.last[:n]
+        self.repeated = np.zeros(n, bool)
 
     def anchors(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The grams that are the least of an open string: places, context identifiers, first
@@ -79,58 +93,71 @@ class Strings:
         least = _slide(grams, width, np.minimum)
         edge = np.zeros(width - 1, np.uint64)
         at = np.flatnonzero(_slide(np.concatenate([edge, np.where(self.open, least, 0), edge]), width, np.maximum) == grams)
-        first, last = np.maximum(at - width + 1, 0), np.minimum(at, len(whole) - 1)
+        first, last = np.maximum(at - width + 1, self.first[at]), np.minimum(at, self.last[at])
         shape = ((at - first) * MATCH + last - first).astype(np.uint64)
-        return at, mix(mix(whole[first] * _ODD + whole[last], salt=size) + shape), first, last, least
+        contexts = mix(whole[first] * _ODD[-2] + whole[last] + shape * _ODD[-1], salt=size)
+        return at, contexts & ~np.uint64(1), first, last, least
 
     def settle(self, size: int, repeated: np.ndarray, unsettled: np.ndarray) -> None:
         """Apply what the buckets of grams of one size have shown."""
         at, contexts, first, last, least = self.anchors(size)
-        gone, change = np.isin(contexts, repeated), np.zeros(len(self.open) + 1, np.int64)
+        contexts, change = _of_row(contexts, self.row[at]), np.zeros(len(self.open) + 1, np.int64)
+        gone = np.isin(contexts, repeated)
         np.add.at(change, first[gone], 1)
         np.add.at(change, last[gone] + 1, -1)
         self.repeated |= np.cumsum(change[:-1]) > 0
-        going_on = np.full(len(self.ids[size]), 2**64 - 1, np.uint64)
-        live = at[np.isin(contexts, unsettled)]
+        going_on, live = np.full(len(self.ids[size]), _LAST), at[np.isin(contexts, unsettled)]
         going_on[live] = self.ids[size][live]
         self.open &= ~self.repeated & (_slide(going_on, MATCH - size + 1, np.minimum) == least)
 
 
-def _pieces(raw: np.ndarray, piece: int) -> Iterator[tuple[int, np.ndarray]]:
-    for start in range(0, len(raw) - MATCH + 1, piece):
-        yield start, raw[start : start + piece + MATCH - 1]
-
-
-def _settled(raw: np.ndarray, repeated: np.ndarray, unsettled: np.ndarray, sizes: tuple[int, ...]) -> Strings:
-    strings = Strings(raw)
-    for size in sizes:
+def _known(batch: pa.RecordBatch, levels: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the first levels have shown for a batch: contexts that are repeated, those still
+    open, and for each row whether there are any."""
+    repeated, unsettled, some = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], np.zeros(batch.num_rows, bool)
+    for level in range(levels):
+        lists = batch.column(f"level_{level}")
+        marks, rows = lists.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+        some[rows] = True
+        contexts, again = _of_row(marks & ~np.uint64(1), rows), (marks & np.uint64(1)) > 0
+        repeated.append(contexts[again])
+        unsettled.append(contexts[~again])
+    return np.concatenate(repeated), np.concatenate(unsettled), some
+
+
+def _strings(batch: pa.RecordBatch, levels: int, piece: int) -> Iterator[Strings]:
+    """The strings of all texts that the first levels leave open, a piece at a time."""
+    raw, begins = text_bytes(batch.column("text"))
+    repeated, unsettled, some = _known(batch, levels)
+    parts, size = [], 0
+    for row, (begin, end) in enumerate(zip(begins[:-1].tolist(), begins[1:].tolist())):
+        for start in range(begin, end - MATCH + 1, piece) if some[row] or not levels else ():
+            parts.append((row, start, min(start + piece + MATCH - 1, end)))
+            size += parts[-1][2] - start
+            if size >= piece:
+                yield _settled(Strings(raw, np.array(parts)), levels, repeated, unsettled)
+                parts, size = [], 0
+    if parts:
+        yield _settled(Strings(raw, np.array(parts)), levels, repeated, unsettled)
+
+
+def _settled(strings: Strings, levels: int, repeated: np.ndarray, unsettled: np.ndarray) -> Strings:
+    for size in GRAMS[:levels]:
         strings.settle(size, repeated, unsettled)
     return strings
 
 
-def _lists(batch: pa.RecordBatch, column: str) -> list[np.ndarray]:
-    """The identifiers listed in each row, none for null."""
-    values = batch.column(column)
-    return [_NONE.view(np.uint64) if x is None else x for x in (v.values.to_numpy().view(np.uint64) if v.is_valid else None for v in values)]
-
-
 def _rows(batches: Iterator[pa.RecordBatch], level: int, piece: int, common: int) -> Iterator[pa.RecordBatch]:
     """One row for each gram and context that a document has at this level."""
     for batch in (part for whole in batches for part in row_slices(whole)):
-        raw, begins = text_bytes(batch.column("text"))
-        docs, grams, contexts = [_NONE], [_NONE.view(np.uint64)], [_NONE.view(np.uint64)]
-        known = zip(_lists(batch, "repeated"), _lists(batch, "unsettled")) if level else None
-        for doc, begin, end in zip(batch.column("doc").to_numpy(), begins[:-1], begins[1:]):
-            marks = next(known) if level else (_NONE, _NONE)
-            if level and not len(marks[1]):
-                continue
-            for _, part in _pieces(raw[begin:end], piece):
-                strings = _settled(part, *marks, GRAMS[:level])
-                at, context, *_ = strings.anchors(GRAMS[level])
-                grams.append(strings.ids[GRAMS[level]][at])
-                contexts.append(context)
-                docs.append(np.full(len(at), doc))
-        yield _bucket_rows(np.concatenate(grams), np.concatenate(contexts), np.concatenate(docs), common)
+        docs, found = batch.column("doc").to_numpy(), [np.zeros((3, 0), np.uint64)]
+        for strings in _strings(batch, level, piece):
+            at, contexts, *_ = strings.anchors(GRAMS[level])
+            # Six bytes tell grams apart well enough to find those that documents share.
+            grams = strings.ids[GRAMS[level]][at] >> np.uint64(16)
+            found.append(np.stack([grams, contexts, docs[strings.row[at]].view(np.uint64)]))
+        grams, contexts, owners = np.concatenate(found, axis=1)
+        yield _bucket_rows(grams, contexts, owners.view(np.int64), common)
 
 
 def _bucket_rows(grams: np.ndarray, contexts: np.ndarray, docs: np.ndarray, common: int) -> pa.RecordBatch:
@@ -138,27 +165,31 @@ def _bucket_rows(grams: np.ndarray, contexts: np.ndarray, docs: np.ndarray, comm
     hand carry the decision and a bucket of their own, so that no bucket grows with the
     number of documents that hold a common line."""
     order = np.lexsort((docs, contexts, grams))
-    grams, contexts, docs = grams[order], contexts[order], docs[order]
-    new_gram = np.append(True, grams[1:] != grams[:-1])[: len(grams)]
-    new_context = new_gram | np.append(True, contexts[1:] != contexts[:-1])[: len(grams)]
-    new = new_context | np.append(True, docs[1:] != docs[:-1])[: len(grams)]
-    grams, contexts, docs, new_gram, new_context = (x[new] for x in (grams, contexts, docs, new_gram, new_context))
-    begins = np.flatnonzero(new_gram)
-    repeated, unsettled = np.zeros(len(grams), bool), np.zeros(len(grams), bool)
-    if len(begins):
-        sizes = np.diff(np.append(begins, len(grams)))
+    changed = lambda x: np.append(True, x[order][1:] != x[order][:-1])[: len(order)]
+    new_gram = changed(grams)
+    new_context = new_gram | changed(contexts)
+    new = new_context | changed(docs)
+    order, new_gram, new_context = order[new], new_gram[new], new_context[new]
+    repeated, unsettled = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    if len(order):
+        begins = np.flatnonzero(new_gram)
+        sizes = np.diff(np.append(begins, len(order)))
         repeated = np.repeat(sizes > common, sizes) & ~new_context
         firsts = np.flatnonzero(new_context)
-        begins = np.searchsorted(firsts, begins)
+        begins, owners = np.searchsorted(firsts, begins), docs[order[firsts]]
         sizes = np.diff(np.append(begins, len(firsts)))
-        lows, highs = np.minimum.reduceat(docs[firsts], begins), np.maximum.reduceat(docs[firsts], begins)
+        lows, highs = np.minimum.reduceat(owners, begins), np.maximum.reduceat(owners, begins)
         several = np.repeat((sizes > common) & (lows < highs), sizes)
         unsettled[firsts[several]] = True
         # Two contexts of different documents stay as witnesses that the gram is shared.
         for extremes in (lows, highs):
-            hits = np.flatnonzero(several & (docs[firsts] == np.repeat(extremes, sizes)))
+            hits = np.flatnonzero(several & (owners == np.repeat(extremes, sizes)))
             unsettled[firsts[hits[np.unique(np.repeat(begins, sizes)[hits], return_index=True)[1]]]] = False
     decided = repeated | unsettled
+    # In the order of the texts again, in which neighbours share a document and compress better.
+    back = np.argsort(order)
+    order, repeated, decided = order[back], repeated[back], decided[back]
+    grams, contexts, docs = grams[order], contexts[order], docs[order]
     grams = np.where(decided, mix(contexts + docs.view(np.uint64)), grams)
     return pa.RecordBatch.from_arrays(
         [pa.array(grams.view(np.int64)), pa.array(contexts.view(np.int64)), pa.array(docs), pa.array(repeated, mask=~decided)],
@@ -167,30 +198,31 @@ def _bucket_rows(grams: np.ndarray, contexts: np.ndarray, docs: np.ndarray, comm
 
 
 def _verdicts(rows: DataFrame) -> DataFrame:
-    """doc, context and whether an earlier document repeats it, for all contexts that are
-    repeated or still open."""
+    """Per document the contexts that an earlier one repeats, with the lowest bit set, and
+    those that are still open."""
     in_order, bucket = Window.partitionBy("gram", "context").orderBy("doc"), Window.partitionBy("gram")
     differ = lambda c: F.min(c).over(bucket) < F.max(c).over(bucket)
     judged = rows.withColumn("repeated", F.coalesce("known", F.first("doc").over(in_order) < F.col("doc")))
     judged = judged.withColumn("shared", F.col("known").isNotNull() | (differ("context") & differ("doc")))
-    return judged.where("repeated or shared").select("doc", "context", "repeated")
+    mark = F.col("context") + F.col("repeated").cast("long")
+    return judged.where("repeated or shared").groupBy("doc").agg(F.collect_list(mark).alias("marks"))
 
 
 def _removed(batches: Iterator[pa.RecordBatch], piece: int) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
     for batch in (part for whole in batches for part in row_slices(whole)):
         raw, begins = text_bytes(batch.column("text"))
-        spans, kept = [], []
-        for begin, end, repeated, unsettled in zip(begins[:-1], begins[1:], _lists(batch, "repeated"), _lists(batch, "unsettled")):
-            text, change = raw[begin:end], np.zeros(end - begin + 1, np.int64)
-            for start, part in _pieces(text, piece) if len(repeated) else ():
-                at = start + np.flatnonzero(_settled(part, repeated, unsettled, GRAMS).repeated)
-                np.add.at(change, at, 1)
-                np.add.at(change, at + MATCH, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
+        change = np.zeros(len(raw) + 1, np.int64)
+        for strings in _strings(batch, len(GRAMS), piece):
+            at = np.flatnonzero(strings.repeated)
+            np.add.at(change, at + strings.moved[at], 1)
+            np.add.at(change, at + strings.moved[at] + MATCH, -1)
+        gone, spans, kept = np.cumsum(change[:-1]) > 0, [], []
+        for begin, end in zip(begins[:-1], begins[1:]):
+            cut = gone[begin:end]
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], cut, [False]]).astype(np.int8))) if cut.any() else np.zeros(0, int)
             spans.append([{"start": a, "stop": b} for a, b in edges.reshape(-1, 2).tolist()])
-            kept.append(text[~gone].tobytes())
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+            kept.append((raw[begin:end][~cut] if len(edges) else raw[begin:end]).tobytes())
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kind), pa.array(kept, pa.binary())], ["doc_id", "removed", "kept"])
 
 
@@ -206,15 +238,15 @@ def remove_repeated_bytes(docs: DataFrame, piece: int = PIECE, common: int = COM
     bound the memory and the size of buckets and don't change the result.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    texts = docs.select("doc_id", key.alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = "gram long, context long, doc long, known boolean"
-    verdicts, marked = None, texts
+    texts = marked = docs.select("doc_id", key.alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    # One plan without checkpoints, in which all passes share one shuffle of the texts.
+    verdicts = []
     for level in range(len(GRAMS)):
-        found = _verdicts(marked.mapInArrow(lambda batches, level=level: _rows(batches, level, piece, common), schema))
-        verdicts = found if verdicts is None else verdicts.union(found)
-        listed = lambda which: F.collect_list(F.when(which, F.col("context")))
-        lists = verdicts.groupBy("doc").agg(listed(F.col("repeated")).alias("repeated"), listed(~F.col("repeated")).alias("unsettled"))
-        marked = texts.join(lists, "doc", "left")
+        rows = marked.mapInArrow(lambda batches, level=level: _rows(batches, level, piece, common), "gram long, context long, doc long, known boolean")
+        verdicts.append(_verdicts(rows).withColumnRenamed("marks", f"level_{level}"))
+        marked = texts
+        for found in verdicts:
+            marked = marked.join(found, "doc", "left")
     return marked.mapInArrow(lambda batches: _removed(batches, piece), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, removed array<struct<start:long,stop:long>>, kept binary")
 
 
