@@ -59,6 +59,38 @@ def upsert(
     return j.select(*cols)
 
 
+def apply_latest(
+    target: DataFrame, feed: DataFrame, key: str, version: Sequence[str], columns: Sequence[str], defaults: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The target after a feed of changes that may be repeated and come in any order.
+
+    Only the greatest `version` of each key counts, nulls being smallest; it must tell the
+    changes of a key apart. It replaces `columns`, nulls included. A new key is added with
+    `defaults` in its other columns, which may use the feed's version columns. `action` is
+    'inserted', 'updated' (a value differs) or 'unchanged'.
+    """
+    defaults = dict(defaults or {})
+    # The greatest change of a key is combined before the shuffle, however many it has.
+    latest = feed.groupBy(key).agg(F.max(F.struct(*version, *[c for c in columns if c not in version])).alias("_new"))
+    latest = latest.select(F.col(key).alias("_key"), "_new", *[F.col("_new")[v].alias(f"_feed_{v}") for v in version])
+    joined = target.withColumn("_known", F.lit(True)).join(latest, F.col(key) == F.col("_key"), "full_outer")
+    added, changed = F.col("_known").isNull(), F.col("_new").isNotNull()
+    differs = F.lit(False)
+    values = []
+    for c in target.columns:
+        kind = target.schema[c].dataType
+        if c == key:
+            values.append(F.coalesce(key, "_key").cast(kind).alias(c))
+        elif c in columns:
+            new = F.col("_new")[c].cast(kind)
+            differs = differs | ~new.eqNullSafe(F.col(c))
+            values.append(F.when(changed, new).otherwise(F.col(c)).alias(c))
+        else:
+            values.append(F.when(added, defaults.get(c, F.lit(None)).cast(kind)).otherwise(F.col(c)).alias(c))
+    action = F.when(added, "inserted").when(changed & differs, "updated").otherwise("unchanged")
+    return joined.select(*values, action.alias("action"))
+
+
 def update_where(df: DataFrame, cond: Column, sets: Mapping[str, Column], stamp: tuple[str, Column] | None = None) -> DataFrame:
     """Set columns on rows matching `cond`, each row once; optionally stamp changed rows (e.g. updated_at)."""
     out = df.withColumn("_hit", F.coalesce(cond, F.lit(False)))

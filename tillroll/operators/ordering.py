@@ -89,6 +89,26 @@ def keyed_scan(
     return out.drop(*drop)
 
 
+def last_known(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, slices: int | None = None) -> DataFrame:
+    """Replace `value` by its latest non-null value up to each row, within the row's key.
+
+    Rows are cut into slices as in `keyed_scan`. A slice starts with the last value of the
+    key's earlier slices, so a hot key is spread over many tasks.
+    """
+    keys = list(keys)
+    ranged = df.repartitionByRange(_n_slices(df, slices), *[F.col(k) for k in keys], *order).withColumn(_PID, F.spark_partition_id())
+    so_far = Window.partitionBy(_PID, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Written once, because range bounds are sampled anew for every plan.
+    local = ranged.withColumn(value, F.last(value, ignorenulls=True).over(so_far)).withColumn("_at", F.row_number().over(Window.partitionBy(_PID, *keys).orderBy(*order)))
+    local = local.checkpoint(eager=True)
+    ends = local.groupBy(_PID, *keys).agg(F.max_by(value, "_at").alias("_end"))
+    earlier = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(F.col(_PID).alias("_c_slice"), *[F.col(k).alias(f"_c_{k}") for k in keys], F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    same = [F.col(_PID) == F.col("_c_slice")] + [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys]
+    joined = local.join(carried.where("_carried is not null"), same, "left")
+    return joined.withColumn(value, F.coalesce(value, "_carried")).select(*df.columns)
+
+
 def ntile_of(pos: Column, n: Column, buckets: int) -> Column:
     """NTILE(buckets) from a 1-based position and the group size: rows 1..n split into
     consecutive groups, the first n mod buckets groups one row larger."""

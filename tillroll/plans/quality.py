@@ -537,7 +537,7 @@ def raw_load_validate(spark: SparkSession, root: str, out_dir: str | None = None
     rerun writes identical tables.
     """
     t = RetailTables(spark, root)
-    raw = {name: t.table(name) for name in TABLE_DDL}
+    raw = {name: t.table(name) for name in TABLE_DDL if name != "customer_changes"}
     target = out_dir or new_run_path(spark, "raw_load_validate")
     rejects = []
     for table, tagged in validate_tables(raw).items():

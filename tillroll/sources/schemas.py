@@ -36,6 +36,10 @@ TABLE_DDL: dict[str, str] = {
         "is_active boolean, specifications string, created_at timestamp_ntz, "
         "updated_at timestamp_ntz"
     ),
+    "customer_changes": (
+        "change_id bigint, customer_id bigint, name string, email string, phone string, address string, "
+        "city string, state string, zip_code string, changed_at timestamp_ntz"
+    ),
     "customers": (
         "customer_id bigint, name string, email string, phone string, address string, "
         "city string, state string, zip_code string, country string, tier_id bigint, "
