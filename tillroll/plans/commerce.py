@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expr import conform, sunday_week, year_month
+from tillroll.operators.graphs import ancestors
 from tillroll.operators.ordering import keyed_scan
 from tillroll.operators.sales import completed_sales, dated_sales, distinct_lines
 from tillroll.sources.tables import RetailTables
@@ -201,3 +202,44 @@ a AS (SELECT report_type, period, count(*) AS orders, count(DISTINCT customer_id
       FROM k GROUP BY 1, 2)
 SELECT *, row_number() OVER (PARTITION BY report_type ORDER BY period DESC) AS periods_back FROM a
 """
+
+CATEGORY_ROLLUP_REVENUE_COLUMNS = (
+    "category_id long, category_name string, parent_category_id long, own_revenue decimal(22,2), "
+    "total_revenue decimal(22,2), total_units long, total_orders long"
+)
+
+
+def category_rollup_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Completed revenue, units and sales of every category with all categories below it.
+
+    Lines are summed per category and sale before they are handed to the categories above,
+    in each of which a sale counts once. Parents that form a cycle count each
+    other's categories once.
+    """
+    t = RetailTables(spark, root)
+    above = ancestors(t.categories, "category_id", "parent_category_id")
+    lines = distinct_lines(t).join(completed_sales(t).select("sale_id"), "sale_id", "left_semi")
+    products = t.products.select("product_id", "category_id").join(t.categories.select("category_id"), "category_id", "left_semi")
+    sold = lines.join(products, "product_id").groupBy("category_id", "sale_id").agg(F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units"))
+    totals = sold.join(above, F.col("category_id") == F.col("node")).groupBy("ancestor").agg(
+        F.sum(F.when(F.col("node") == F.col("ancestor"), F.col("revenue"))).alias("own_revenue"),
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("units").alias("total_units"),
+        F.countDistinct("sale_id").alias("total_orders"),
+    )
+    sums = ["own_revenue", "total_revenue", "total_units", "total_orders"]
+    out = t.categories.join(totals, F.col("category_id") == F.col("ancestor"), "left").fillna(0, sums)
+    return conform(out, CATEGORY_ROLLUP_REVENUE_COLUMNS)
+
+
+CATEGORY_ROLLUP_REVENUE_SQL = """
+WITH RECURSIVE a AS (SELECT category_id AS node, category_id AS anc FROM categories
+                     UNION SELECT a.node, c.parent_category_id FROM a JOIN categories c ON c.category_id = a.anc
+                     WHERE c.parent_category_id IN (SELECT category_id FROM categories)),
+l AS (SELECT DISTINCT d.* FROM sale_details d JOIN sale_headers s USING (sale_id) WHERE lower(s.status) = 'completed'),
+p AS (SELECT l.*, category_id FROM l JOIN products USING (product_id)),
+x AS (SELECT anc, sum(line_total) FILTER (node = anc) AS own, sum(line_total) AS total, sum(quantity) AS units, count(DISTINCT sale_id) AS orders
+      FROM a JOIN p ON p.category_id = a.node GROUP BY 1)
+SELECT c.category_id, category_name, parent_category_id, coalesce(own, 0), coalesce(total, 0), coalesce(units, 0), coalesce(orders, 0)
+FROM categories c LEFT JOIN x ON x.anc = c.category_id
+"""

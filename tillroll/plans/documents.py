@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.expr import conform
+from tillroll.functions.json_text import nesting_depth, parse_strict, variant_kind
 from tillroll.operators.ordering import keyed_scan
 from tillroll.operators.sales import completed_sales, distinct_lines
 from tillroll.session import new_run_path
@@ -28,14 +29,10 @@ _KEEP_NULLS = {"ignoreNullFields": "false"}
 _TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _variant_kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def _object_field(text: Column, field: str, as_type: str) -> Column:
     """Field of a JSON object text as `as_type`, null when the text is not a JSON object."""
     v = F.try_parse_json(text)
-    return F.when(_variant_kind(v).startswith("OBJECT"), F.try_variant_get(v, f"$.{field}", as_type))
+    return F.when(variant_kind(v).startswith("OBJECT"), F.try_variant_get(v, f"$.{field}", as_type))
 
 
 # ---------------------------------------------------------------- preferences
@@ -55,27 +52,16 @@ _PROFILE_TYPE = T.StructType(
 )
 
 
-def _reject_constant(name: str):
-    raise ValueError(name)
-
-
 def _json_profile(text: str) -> tuple:
     try:
-        value = json.loads(text, parse_constant=_reject_constant)
+        value = parse_strict(text)
     except (ValueError, TypeError, RecursionError):
         return (False, None, None, None, None)
 
-    def depth(x) -> int:
-        if isinstance(x, dict):
-            return 1 + max((depth(v) for v in x.values()), default=0)
-        if isinstance(x, list):
-            return 1 + max((depth(v) for v in x), default=0)
-        return 1
-
     if isinstance(value, dict):
-        return (True, "OBJECT", depth(value), len(value), sorted(value.keys()))
+        return (True, "OBJECT", nesting_depth(value), len(value), sorted(value.keys()))
     if isinstance(value, list):
-        return (True, "ARRAY", depth(value), len(value), None)
+        return (True, "ARRAY", nesting_depth(value), len(value), None)
     if isinstance(value, bool):
         kind = "BOOLEAN"
     elif isinstance(value, (int, float)):
@@ -109,7 +95,7 @@ def preferred_categories(spark: SparkSession, root: str) -> DataFrame:
     t = RetailTables(spark, root)
     arr = _object_field(F.col("preferences"), "preferred_categories", "array<variant>")
     rows = t.customers.select("customer_id", F.posexplode(arr).alias("position", "e"))
-    integral = _variant_kind(F.col("e")).isin(*_INTEGER_VARIANTS)
+    integral = variant_kind(F.col("e")).isin(*_INTEGER_VARIANTS)
     out = rows.withColumn("category_id", F.when(integral, F.try_variant_get("e", "$", "bigint")))
     return conform(out, PREFERRED_CATEGORIES_COLUMNS)
 
@@ -122,12 +108,12 @@ def address_book_entries(spark: SparkSession, root: str) -> DataFrame:
     t = RetailTables(spark, root)
     arr = _object_field(F.col("preferences"), "address_book", "array<variant>")
     rows = t.customers.select("customer_id", F.posexplode(arr).alias("position", "e")).filter(
-        _variant_kind(F.col("e")).startswith("OBJECT")
+        variant_kind(F.col("e")).startswith("OBJECT")
     )
 
     def text_field(name: str) -> Column:
         f = F.try_variant_get("e", f"$.{name}", "variant")
-        return F.when(_variant_kind(f) == "STRING", F.try_variant_get("e", f"$.{name}", "string"))
+        return F.when(variant_kind(f) == "STRING", F.try_variant_get("e", f"$.{name}", "string"))
 
     out = rows.select("customer_id", "position", text_field("label").alias("label"), text_field("city").alias("city"))
     return conform(out, ADDRESS_BOOK_ENTRIES_COLUMNS)
@@ -140,7 +126,7 @@ def newsletter_audience(spark: SparkSession, root: str) -> DataFrame:
     """Active customers opted in to the newsletter (JSON true), with their string interests."""
     t = RetailTables(spark, root)
     flag = _object_field(F.col("preferences"), "newsletter", "variant")
-    is_true = (_variant_kind(flag) == "BOOLEAN") & F.coalesce(F.try_variant_get(flag, "$", "boolean"), F.lit(False))
+    is_true = (variant_kind(flag) == "BOOLEAN") & F.coalesce(F.try_variant_get(flag, "$", "boolean"), F.lit(False))
     items = _object_field(F.col("preferences"), "interests", "array<variant>")
     strings = F.transform(
         F.filter(items, lambda e: F.schema_of_variant(e) == "STRING"), lambda e: F.try_variant_get(e, "$", "string")
@@ -411,7 +397,7 @@ NEWSLETTER_OPT_OUT_COLUMNS = "customer_id long, old_preferences string, new_pref
 def set_json_field(text: Column, field: str, value_json: str) -> Column:
     """The JSON object `text` with one top-level field set (added or replaced); null when not an object."""
     v = F.try_parse_json(text)
-    m = F.when(_variant_kind(v).startswith("OBJECT"), F.try_variant_get(v, "$", "map<string,variant>"))
+    m = F.when(variant_kind(v).startswith("OBJECT"), F.try_variant_get(v, "$", "map<string,variant>"))
     updated = F.map_concat(F.map_filter(m, lambda k, _: k != field), F.create_map(F.lit(field), F.parse_json(F.lit(value_json))))
     return F.to_json(updated)
 
@@ -426,7 +412,7 @@ def newsletter_opt_out(spark: SparkSession, root: str, out_dir: str | None = Non
 
     t = RetailTables(spark, root)
     flag = _object_field(F.col("preferences"), "newsletter", "variant")
-    opted_in = (_variant_kind(flag) == "BOOLEAN") & F.coalesce(F.try_variant_get(flag, "$", "boolean"), F.lit(False))
+    opted_in = (variant_kind(flag) == "BOOLEAN") & F.coalesce(F.try_variant_get(flag, "$", "boolean"), F.lit(False))
     hit = (F.col("is_active") == F.lit(False)) & opted_in
     edited = (
         t.customers.withColumn("_old", F.col("preferences"))

@@ -8,7 +8,7 @@ limit-plus-one paging, the nth distinct value, and null-aware NOT IN.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expr import conform, day_of
@@ -135,6 +135,32 @@ WITH b AS (SELECT * FROM sale_headers WHERE sale_date < TIMESTAMP '2025-01-01 00
 SELECT sale_id, sale_date, total_amount, (SELECT count(*) FROM b) > 20 FROM b ORDER BY sale_date DESC, sale_id DESC LIMIT 20
 """
 
+CUSTOMER_PAGES_BY_ID_COLUMNS = "direction string, customer_id long, position int, name string, first_id long, last_id long"
+
+
+def customer_pages_by_id(spark: SparkSession, root: str, given: int = 30, size: int = 20) -> DataFrame:
+    """The pages of customers before and after a given id, each in ascending order.
+
+    Each page is a top-k read next to the id; the table is never sorted. `first_id` and
+    `last_id` tell whether there is more on either side.
+    """
+    t = RetailTables(spark, root)
+    ids = F.col("customer_id")
+    after = t.customers.where(ids > given).orderBy(ids).limit(size).withColumn("direction", F.lit("next"))
+    before = t.customers.where(ids < given).orderBy(ids.desc()).limit(size).withColumn("direction", F.lit("previous"))
+    ends = t.customers.agg(F.struct(F.min(ids).alias("first_id"), F.max(ids).alias("last_id")))
+    place = F.row_number().over(Window.partitionBy("direction").orderBy("customer_id"))
+    out = after.union(before).withColumn("position", place).withColumn("ends", ends.scalar())
+    return conform(out.select("*", "ends.*"), CUSTOMER_PAGES_BY_ID_COLUMNS)
+
+
+CUSTOMER_PAGES_BY_ID_SQL = """
+WITH p AS (SELECT 'next' AS direction, * FROM (SELECT * FROM customers WHERE customer_id > 30 ORDER BY customer_id LIMIT 20)
+           UNION ALL SELECT 'previous', * FROM (SELECT * FROM customers WHERE customer_id < 30 ORDER BY customer_id DESC LIMIT 20))
+SELECT direction, customer_id, row_number() OVER (PARTITION BY direction ORDER BY customer_id), name,
+       (SELECT min(customer_id) FROM customers), (SELECT max(customer_id) FROM customers) FROM p
+"""
+
 NTH_PRICE_PRODUCTS_COLUMNS = "product_id long, price decimal(10,2)"
 
 
