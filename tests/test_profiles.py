@@ -7,12 +7,19 @@ from tests.compare import assert_same
 from tillroll.operators import graphs
 from tillroll.operators.mutations import apply_latest
 from tillroll.operators.ordering import last_known
+from tillroll.plans import baskets as b
+from tillroll.plans import customers as c
 from tillroll.plans import profiles as p
+from tillroll.plans import sales_reports as r
 
 CASES = [
     (p.apply_customer_changes, p.APPLY_CUSTOMER_CHANGES_SQL),
     (p.revenue_by_state_at_sale, p.REVENUE_BY_STATE_AT_SALE_SQL),
     (p.customer_address_changes, p.CUSTOMER_ADDRESS_CHANGES_SQL),
+    (p.audit_contact_changes, p.AUDIT_CONTACT_CHANGES_SQL),
+    (r.product_vs_category_mean, r.PRODUCT_VS_CATEGORY_MEAN_SQL),
+    (c.retention_by_order, c.RETENTION_BY_ORDER_SQL),
+    (b.next_best_product, b.NEXT_BEST_PRODUCT_SQL),
     (p.merge_duplicate_customers, p.MERGE_DUPLICATE_CUSTOMERS_SQL),
 ]
 

@@ -652,7 +652,10 @@ RETENTION_BY_ORDER_COLUMNS = (
 
 
 def retention_by_order(spark: SparkSession, root: str) -> DataFrame:
-    """Per order position: customers reaching it, those ordering again, and mean days until they did."""
+    """Per order position: customers reaching it, those ordering again, and mean days until they did.
+
+    A next order without a date counts as a return, but not in the mean.
+    """
     t = RetailTables(spark, root)
     s = t.sale_headers.select("sale_id", "customer_id", "sale_date")
     scanned = keyed_scan(s, ["customer_id"], [F.col("sale_date"), F.col("sale_id")])
@@ -661,7 +664,7 @@ def retention_by_order(spark: SparkSession, root: str) -> DataFrame:
         j.groupBy(F.col("_pos").alias("order_number"))
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            F.count("next_sale_date").alias("returned"),
+            F.count_if(F.col("_pos") < F.col("_n")).alias("returned"),
             F.avg(days_between("next_sale_date", "sale_date").cast("double")).alias("avg_days_to_next"),
         )
         .withColumn("retention_pct", pct(F.col("returned"), F.col("customers"), 2))
@@ -671,8 +674,9 @@ def retention_by_order(spark: SparkSession, root: str) -> DataFrame:
 
 RETENTION_BY_ORDER_SQL = """
 WITH s AS (SELECT row_number() OVER (PARTITION BY customer_id ORDER BY sale_date NULLS FIRST, sale_id) AS n, sale_date,
-                  lead(sale_date) OVER (PARTITION BY customer_id ORDER BY sale_date NULLS FIRST, sale_id) AS nx FROM sale_headers)
-SELECT n::INT AS order_number, count(*) AS customers, count(nx) AS returned, round(100.0 * count(nx) / count(*), 2),
+                  lead(sale_date) OVER (PARTITION BY customer_id ORDER BY sale_date NULLS FIRST, sale_id) AS nx,
+                  lead(sale_id) OVER (PARTITION BY customer_id ORDER BY sale_date NULLS FIRST, sale_id) AS ns FROM sale_headers)
+SELECT n::INT AS order_number, count(*) AS customers, count(ns) AS returned, round(100.0 * count(ns) / count(*), 2),
        avg(date_diff('day', CAST(sale_date AS DATE), CAST(nx AS DATE))) AS avg_days_to_next
 FROM s GROUP BY 1
 """

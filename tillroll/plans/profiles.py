@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.expr import conform, is_completed, lit_date, lit_ts, null_safe_differs, year_month
 from tillroll.operators.graphs import linked_groups
 from tillroll.operators.mutations import apply_latest
-from tillroll.operators.ordering import last_known
+from tillroll.operators.ordering import keyed_scan, last_known, previous_row
 from tillroll.operators.sales import dated_sales
 from tillroll.session import new_run_path
 from tillroll.sources.tables import RetailTables
@@ -195,3 +195,35 @@ n AS (SELECT survivor_id, count(*) AS records FROM s GROUP BY 1),
 h AS (SELECT survivor_id, count(*) AS sales, sum(total_amount) FILTER (lower(status) = 'completed') AS spend FROM sale_headers JOIN s USING (customer_id) GROUP BY 1)
 SELECT customer_id, survivor_id, records, coalesce(sales, 0), coalesce(spend, 0) FROM s JOIN n USING (survivor_id) LEFT JOIN h USING (survivor_id)
 """
+
+AUDIT_CONTACT_CHANGES_COLUMNS = "change_id long, customer_id long, changed_at timestamp_ntz, email_changed boolean, phone_changed boolean"
+
+
+def audit_contact_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Log every change of a customer's e-mail or phone for the access audit.
+
+    Each change is compared with the customer's one before, without case and surrounding
+    spaces. The log says which of the two changed, never the values.
+    """
+    t = RetailTables(spark, root)
+    clean = {c: F.lower(F.trim(c)) for c in ("email", "phone")}
+    changes = t.customer_changes.select("change_id", "customer_id", "changed_at", *[v.alias(c) for c, v in clean.items()]).dropDuplicates(["change_id"])
+    scanned = keyed_scan(changes, ["customer_id"], [F.col("changed_at"), F.col("change_id")])
+    compared = previous_row(scanned, ["customer_id"], list(clean)).where("_pos > 1")
+    compared = compared.withColumns({f"{c}_changed": null_safe_differs(F.col(c), F.col(f"prev_{c}")) for c in clean}).where("email_changed or phone_changed")
+    target = out_dir or new_run_path(spark, "audit_contact_changes")
+    log = compared.select(
+        "customer_id", F.lit("CUSTOMER_PII").alias("access_type"), F.lit("Email or phone update").alias("reason"),
+        F.col("changed_at").alias("logged_at"), "change_id", "email_changed", "phone_changed",
+    )
+    log.write.parquet(f"{target}/access_log")
+    return conform(spark.read.parquet(f"{target}/access_log").withColumnRenamed("logged_at", "changed_at"), AUDIT_CONTACT_CHANGES_COLUMNS)
+
+
+AUDIT_CONTACT_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT change_id, customer_id, changed_at, lower(trim(email)) AS e, lower(trim(phone)) AS p FROM customer_changes),
+b AS (SELECT *, row_number() OVER w AS n, lag(e) OVER w AS pe, lag(p) OVER w AS pp FROM c
+      WINDOW w AS (PARTITION BY customer_id ORDER BY changed_at NULLS FIRST, change_id))
+SELECT change_id, customer_id, changed_at, e IS DISTINCT FROM pe, p IS DISTINCT FROM pp FROM b
+WHERE n > 1 AND (e IS DISTINCT FROM pe OR p IS DISTINCT FROM pp)
+"""

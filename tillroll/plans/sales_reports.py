@@ -419,6 +419,34 @@ SELECT p.product_id, p.category_id, p.revenue, c.category_revenue,
 FROM p JOIN c ON c.category_id = p.category_id
 """
 
+PRODUCT_VS_CATEGORY_MEAN_COLUMNS = (
+    "product_id long, category_id long, revenue decimal(22,2), category_mean decimal(22,2), difference decimal(23,2)"
+)
+
+
+def product_vs_category_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's line revenue, whatever the sale's status, beside its category's mean.
+
+    Unsold products count as 0. The means come from one row per category, not from a
+    window that would gather a category's products in one task.
+    """
+    t = RetailTables(spark, root)
+    sold = distinct_lines(t).groupBy("product_id").agg(F.sum("line_total").alias("revenue"))
+    products = t.products.select("product_id", "category_id").join(sold, "product_id", "left").fillna(0, ["revenue"])
+    exact_mean = F.sum("revenue").cast("decimal(30,2)") / F.count(F.lit(1))
+    means = products.groupBy(F.col("category_id").alias("_category")).agg(F.round(exact_mean, 2).alias("category_mean"))
+    out = products.join(means, F.col("category_id").eqNullSafe(F.col("_category")))
+    return conform(out.withColumn("difference", F.col("revenue") - F.col("category_mean")), PRODUCT_VS_CATEGORY_MEAN_COLUMNS)
+
+
+PRODUCT_VS_CATEGORY_MEAN_SQL = """
+WITH r AS (SELECT product_id, sum(line_total) AS revenue FROM (SELECT DISTINCT * FROM sale_details) GROUP BY 1),
+p AS (SELECT product_id, category_id, coalesce(revenue, 0)::DECIMAL(22,2) AS revenue FROM products LEFT JOIN r USING (product_id)),
+c AS (SELECT category_id, round(sum(revenue)::DOUBLE / count(*), 2)::DECIMAL(22,2) AS category_mean FROM p GROUP BY 1)
+SELECT product_id, p.category_id, revenue, category_mean, revenue - category_mean
+FROM p JOIN c ON p.category_id IS NOT DISTINCT FROM c.category_id
+"""
+
 CUSTOMER_CATEGORY_SPEND_COLUMNS = "customer_id long, category_id long, spend decimal(22,2), units long, orders long"
 
 

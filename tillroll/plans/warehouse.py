@@ -170,6 +170,34 @@ def scd2_product_load(t: RetailTables, prior: DataFrame, as_of: str = AS_OF) ->
     return conform(merged, SCD2_PRODUCT_COLUMNS)
 
 
+SCD2_CUSTOMER_FULL_COLUMNS = (
+    "customer_id long, effective_date date, expiry_date date, is_current boolean, name string, email string, phone string, "
+    "city string, state string, zip_code string, tier_name string, segment string"
+)
+
+
+def reload_versions(prior: DataFrame, incoming: DataFrame, as_of: str) -> DataFrame:
+    """A full load of a dimension: every current version ends the day before `as_of`, changed or
+    not, and every incoming row becomes a current version.
+
+    Versions that already start `as_of` are replaced, so a second load on that day adds
+    none. Closed versions stay as they are. No join is needed.
+    """
+    day = lit_date(as_of)
+    ended = F.col("is_current")
+    history = prior.where(F.col("effective_date") < day).withColumns(
+        {"expiry_date": F.when(ended, F.date_sub(day, 1)).otherwise(F.col("expiry_date")), "is_current": F.lit(False)}
+    )
+    fresh = incoming.withColumns({"effective_date": day, "expiry_date": lit_date(OPEN_END), "is_current": F.lit(True)})
+    return history.unionByName(fresh.select(*prior.columns))
+
+
+def scd2_customer_reload(t: RetailTables, prior: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Close all current customer versions and add a fresh one for every customer."""
+    incoming = customer_versions(t).withColumn("tier_name", F.coalesce("tier_name", F.lit("Unknown")))
+    return conform(reload_versions(conform(prior, SCD2_CUSTOMER_FULL_COLUMNS), incoming, as_of), SCD2_CUSTOMER_FULL_COLUMNS)
+
+
 def load_dimension(spark: SparkSession, load, prior: DataFrame, target: str) -> DataFrame:
     """Run an SCD2 `load` on `prior`, write the result as a new version under `target`, and return it.
 
