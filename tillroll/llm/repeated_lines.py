@@ -1,8 +1,8 @@
 """Removal of passages that documents repeat, by overlapping three-line windows.
 
 Paragraphs are first broken into one line per sentence, and long sentences into short
-lines, so that a passage is found in the middle of a paragraph or sentence too. Every three consecutive lines of a text are hashed
-as one window. A window that occurs more than once in the corpus stays where it
+lines, so that a passage is found in the middle of a paragraph or sentence too. Every three
+consecutive lines of a text are hashed as one window. A window that occurs more than once in the corpus stays where it
 comes first, by doc_id and then by place in the text; the lines under its later
 occurrences go. Overlapping windows are merged, so that they cover a repeated passage
 of any length. Blank lines don't count as lines of a window and go only within a removed
@@ -11,12 +11,15 @@ passage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import ensure_work_dir
 
 WINDOW_LINES = 3
+#: Buckets of window hashes whose sizes are counted, and how many times the mean size a
+#: bucket has if it holds a frequent window.
+BUCKETS, FREQUENT = 4096, 4
 #: Characters that a passage within one or two paragraphs must have, so that stock phrases
 #: of a few short sentences, such as a license line, stay.
 PASSAGE_CHARS = 100
@@ -60,31 +63,53 @@ def joined_lines(lines: Column) -> Column:
     return F.array_join(F.transform(lines, with_mark), "")
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Later occurrences of repeated windows: doc_id, text_hash, first_line, last_line."""
+def hashed_lines(docs: DataFrame) -> DataFrame:
+    """For every row its number `row`, doc_id, text_hash, `place` in the order of documents,
+    and the hashes of its lines, null for lines without a word."""
     worded = lambda x: F.regexp_like(x["line"], F.lit("[^ \\t\\x0B\\f\\r]"))
-    hashes = F.transform(broken_lines(F.col("text")), lambda x: F.when(worded(x), F.xxhash64(x["line"])))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), hashes.alias("hashes"))
-    # Read twice below: the hashes of all lines take less room than their windows, and less time than splitting again.
+    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64("text")
+    # Rows without an id come before all others, in the order of their texts' hashes.
+    unnamed = F.lit(-(2**63)) + text_hash.bitwiseAND(F.lit(2**62 - 1))
+    return docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        doc_id.alias("doc_id"),
+        text_hash.alias("text_hash"),
+        F.coalesce(doc_id, unnamed).alias("place"),
+        F.transform(broken_lines(F.col("text")), lambda x: F.when(worded(x), F.xxhash64(x["line"]))).alias("hashes"),
+    )
+
+
+def repeated_windows(rows: DataFrame) -> DataFrame:
+    """Later occurrences of repeated windows in hashed lines: row, first_line and the number of
+    `further` lines up to the last.
+
+    Each window is shuffled once and compared in the task of its hash. Windows that are so
+    frequent that they would fill such a task go another way: their first occurrences are
+    found by a partial aggregate and joined back.
+    """
     numbered = F.transform("hashes", lambda x, i: F.struct(i.alias("at"), x.alias("hash")))
-    rows = rows.checkpoint().select("doc_id", "text_hash", F.filter(numbered, lambda x: x["hash"].isNotNull()).alias("w"))
+    worded = rows.select("row", "place", F.filter(numbered, lambda x: x["hash"].isNotNull()).alias("w"))
     n_windows = F.greatest(F.size("w") - (WINDOW_LINES - 1), F.lit(0))
     shifted = F.arrays_zip(
         F.col("w").alias("x"), F.slice("w", 2, F.size("w")).alias("y"), F.slice("w", 3, F.size("w")).alias("z")
     )
-    windows = rows.select("doc_id", "text_hash", F.explode(F.slice(shifted, 1, n_windows)).alias("t")).select(
+    windows = worded.select("row", "place", F.explode(F.slice(shifted, 1, n_windows)).alias("t")).select(
         F.xxhash64("t.x.hash", "t.y.hash", "t.z.hash").alias("window"),
-        "doc_id",
-        "text_hash",
+        "place",
+        "row",
         F.col("t.x.at").alias("first_line"),
-        F.col("t.z.at").alias("last_line"),
+        # Nearly always the same number, which takes no room in a shuffle.
+        (F.col("t.z.at") - F.col("t.x.at")).alias("further"),
     )
-    # Most windows occur once, so they are counted by hash alone before places are compared.
-    repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    windows = windows.join(repeated, "window").checkpoint()
-    place = F.struct("doc_id", "text_hash", "first_line")
-    firsts = windows.groupBy("window").agg(F.min(place).alias("first"))
-    return windows.join(firsts, "window").where(place > F.col("first")).select("doc_id", "text_hash", "first_line", "last_line")
+    bucket = F.col("window").bitwiseAND(F.lit(BUCKETS - 1))
+    sizes = {r.bucket: r.n for r in windows.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    frequent = bucket.isin([k for k, n in sizes.items() if n * BUCKETS > FREQUENT * sum(sizes.values())])
+    in_order = Window.partitionBy("window").orderBy("place", "row", "first_line")
+    rare = windows.where(~frequent).withColumn("n", F.row_number().over(in_order)).where("n > 1")
+    occurrence = F.struct("place", "row", "first_line")
+    firsts = windows.where(frequent).groupBy("window").agg(F.min(occurrence).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    others = windows.where(frequent).join(firsts, "window").where(occurrence > F.col("first"))
+    return rare.select("row", "first_line", "further").unionByName(others.select("row", "first_line", "further"))
 
 
 def merged_passages(spans: Column) -> Column:
@@ -105,12 +130,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     same lines. Null ids come first in the order of occurrences. No row is
     dropped; a text whose every line is repeated becomes empty.
     """
-    removed = (
-        repeated_windows(docs)
-        .groupBy("doc_id", "text_hash")
-        .agg(F.array_sort(F.collect_set(F.struct("first_line", "last_line"))).alias("spans"))
-        .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), merged_passages(F.col("spans")).alias("_passages"))
-    )
+    # Read several times: the hashes of all lines take less room than their windows, and less time than splitting again.
+    rows = hashed_lines(docs).checkpoint()
+    spans = repeated_windows(rows).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first_line", (F.col("first_line") + F.col("further")).alias("last_line")))).alias("spans"))
+    texts = rows.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.min("row").alias("row"))
+    removed = texts.join(spans, "row").select("_doc", "_hash", merged_passages(F.col("spans")).alias("_passages"))
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
     joined = docs.join(removed, same, "left").withColumn("_lines", F.when(F.col("_passages").isNotNull(), broken_lines(F.col("text"))))
 
