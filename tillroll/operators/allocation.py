@@ -88,3 +88,37 @@ def take_in_order(requests: DataFrame, key: str, order: Sequence[Column], change
     first = F.struct(F.coalesce("_before", "_start").alias("left"), none.alias("done"))
     decided = slices.select(key, F.explode(F.aggregate("rows", first, step)["done"]).alias("d"))
     return decided.select(F.col("d.id").alias(id_col), key, F.col("d.accepted").alias("accepted"), F.col("d.left").alias("left_after"))
+
+
+def take_together(requests: DataFrame, group: str, item: str, amount: str, order: Sequence[str], stocks: DataFrame) -> DataFrame:
+    """The groups whose requests all fit the stock that earlier accepted groups leave.
+
+    A group is taken whole or not at all, and a refused one takes nothing. `order` names
+    columns with one value per group; ties go by group. Amounts are positive; `stocks` has
+    `item` and `stock`, and an unknown item or a null stock has nothing to take.
+
+    Groups are decided in rounds. A group is accepted once it fits even if all open groups
+    before it are, and refused once it doesn't fit beside the accepted ones alone. The
+    first open group is always decided, and most others with it. Running sums over slices
+    give both bounds, so an item with very many requests is spread over tasks.
+    """
+    needs = requests.groupBy(group, item, *order).agg(F.sum(amount).alias("_need"))
+    known = stocks.select(item, F.coalesce("stock", F.lit(0)).alias("_stock"))
+    rows = needs.join(known, item, "left").withColumn("_accepted", F.lit(None).cast("boolean"))
+    while True:
+        taken, is_open = F.col("_accepted").isNotNull(), F.col("_accepted").isNull()
+        rows = rows.withColumn("_taken", F.when(taken, F.col("_need")).otherwise(0)).withColumn("_open", F.when(is_open, F.col("_need")).otherwise(0))
+        scanned = keyed_scan(rows, [item], [*[F.col(c) for c in order], F.col(group)], sums=["_taken", "_open"])
+        least = F.col("_run__taken") - F.col("_taken") + F.col("_need")
+        most = least + F.col("_run__open") - F.col("_open")
+        fits = lambda units: F.bool_and(F.coalesce(units <= F.col("_stock"), F.lit(False)))
+        bounds = scanned.where("_accepted is null").groupBy(group).agg(fits(most).alias("_surely"), fits(least).alias("_perhaps"))
+        rows = (
+            scanned.join(bounds, group, "left")
+            .where("_accepted or _perhaps")
+            .withColumn("_accepted", F.when(F.col("_accepted") | F.col("_surely"), True))
+            .select(*needs.columns, "_stock", "_accepted")
+            .checkpoint()
+        )
+        if rows.where("_accepted is null").isEmpty():
+            return rows.select(group).distinct()
