@@ -8,24 +8,34 @@ a single shuffle instead of one scan per level.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expr import conform, month_index, pct
 from tillroll.operators.ordering import keyed_scan
-from tillroll.plans.warehouse import SALES_FACT_SQL, sales_fact_frame
+from tillroll.operators.sales import distinct_lines, lines_with_sales
+from tillroll.plans.warehouse import SALES_FACT_SQL, fact_rows
 from tillroll.sources.tables import RetailTables
 
 
-def fact_with_dims(t: RetailTables) -> DataFrame:
-    """Fact rows with sale date, product category and name, and customer state and city."""
-    fact = sales_fact_frame(t)
-    dates = t.sale_headers.select("sale_id", "sale_date")
-    prods = t.products.select("product_id", "category_id").join(
+FACT_ATTRIBUTES = "sale_date timestamp_ntz, category_id long, category_name string, state string, city string"
+
+
+def fact_with_dims(t: RetailTables, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Fact rows with sale date, product category and name, and customer state and city.
+
+    Only sales in [start, end) are read, if given, so the scan skips other dates.
+    """
+    sales = t.sale_headers
+    if start:
+        sales = sales.where(F.col("sale_date") >= F.to_timestamp_ntz(F.lit(start)))
+    if end:
+        sales = sales.where(F.col("sale_date") < F.to_timestamp_ntz(F.lit(end)))
+    products = t.products.select("product_id", "cost_price", "category_id").join(
         t.categories.select("category_id", "category_name"), "category_id", "left"
     )
-    cust = t.customers.select("customer_id", "state", "city")
-    return fact.join(dates, "sale_id").join(prods, "product_id").join(cust, "customer_id")
+    customers = t.customers.select("customer_id", "state", "city")
+    return fact_rows(distinct_lines(t), sales, products, customers, FACT_ATTRIBUTES)
 
 
 FACT_DIMS_SQL = (
@@ -39,43 +49,45 @@ OLAP_ROLLUP_COLUMNS = (
 )
 
 
+#: Hierarchies of the roll-up, from the coarsest key down.
+HIERARCHIES = {"category_year": ["category", "year"], "state_city": ["state", "city"], "time": ["year", "quarter", "month"]}
+
+
 def olap_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue subtotals along category-year, state-city and year-quarter-month hierarchies, with totals."""
+    """Revenue subtotals along category-year, state-city and year-quarter-month hierarchies, with totals.
+
+    The levels of all hierarchies are grouping sets of one aggregate over one fact.
+    """
+    keys = ["category", "year", "quarter", "month", "state", "city"]
     f = fact_with_dims(RetailTables(spark, root)).select(
-        F.col("category_name").alias("c"),
-        F.year("sale_date").cast("string").alias("y"),
-        F.quarter("sale_date").cast("string").alias("q"),
-        F.month("sale_date").cast("string").alias("m"),
+        F.col("category_name").alias("category"),
+        *[getattr(F, part)("sale_date").cast("string").alias(part) for part in ("year", "quarter", "month")],
         "state",
         "city",
         "line_total",
         "quantity",
         "customer_id",
     )
-    aggs = [
+    levels = [(name, parts[:n]) for name, parts in HIERARCHIES.items() for n in range(len(parts) + 1)]
+    sets = [list(chosen) for chosen in dict.fromkeys(tuple(parts) for _, parts in levels)]
+    cells = f.groupingSets(sets, *keys).agg(
         F.sum("line_total").alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.countDistinct("customer_id").alias("customers"),
-    ]
-
-    def roll(name: str, keys: list[str]) -> DataFrame:
-        g = f.rollup(*keys).agg(*aggs, *[F.grouping(k).alias(f"_g{i}") for i, k in enumerate(keys)])
-        level = sum((1 - F.col(f"_g{i}")) for i in range(len(keys)))
-        cols = [F.col(k) for k in keys] + [F.lit(None).cast("string")] * (3 - len(keys))
-        return g.select(
-            F.lit(name).alias("hierarchy"),
-            level.cast("int").alias("level"),
-            *[c.alias(f"k{i + 1}") for i, c in enumerate(cols)],
-            "revenue",
-            "lines",
-            "units",
-            "customers",
-        )
-
-    out = roll("category_year", ["c", "y"]).unionByName(roll("state_city", ["state", "city"])).unionByName(
-        roll("time", ["y", "q", "m"])
+        F.grouping_id().alias("_set"),
     )
+
+    def place(name: str, parts: list[str]) -> Column:
+        """Where a cell of these keys stands in a hierarchy; null for all other cells."""
+        left_out = sum(2 ** (len(keys) - 1 - i) for i, key in enumerate(keys) if key not in parts)
+        columns = [F.col(part) for part in parts] + [F.lit(None).cast("string")] * (3 - len(parts))
+        named = [column.alias(f"k{i + 1}") for i, column in enumerate(columns)]
+        return F.when(F.col("_set") == left_out, F.struct(F.lit(name).alias("hierarchy"), F.lit(len(parts)).alias("level"), *named))
+
+    # The grand total belongs to every hierarchy.
+    places = F.filter(F.array(*[place(*level) for level in levels]), lambda p: p.isNotNull())
+    out = cells.withColumn("_place", F.explode(places)).select("_place.*", "revenue", "lines", "units", "customers")
     return conform(out, OLAP_ROLLUP_COLUMNS)
 
 
@@ -128,21 +140,16 @@ def olap_slice_dice(
     categories: tuple[int, int] = (9, 20),
 ) -> DataFrame:
     """A slice (one year, by category) and a dice (year, states and category range, by category and state)."""
-    f = fact_with_dims(RetailTables(spark, root))
-    start = F.to_timestamp_ntz(F.lit(f"{year}-01-01"))
-    end = F.to_timestamp_ntz(F.lit(f"{year + 1}-01-01"))
-    in_year = f.filter((F.col("sale_date") >= start) & (F.col("sale_date") < end))
-    aggs = [F.sum("line_total").alias("revenue"), F.sum("profit_amount").alias("profit"), F.count(F.lit(1)).alias("lines")]
-    slice_ = in_year.groupBy("category_id").agg(*aggs).select(
-        F.lit("slice").alias("cut"), "category_id", F.lit(None).cast("string").alias("state"), "revenue", "profit", "lines"
-    )
-    dice = (
-        in_year.filter(F.col("state").isin(*states) & F.col("category_id").between(*categories))
-        .groupBy("category_id", "state")
-        .agg(*aggs)
-        .select(F.lit("dice").alias("cut"), "category_id", "state", "revenue", "profit", "lines")
+    in_year = fact_with_dims(RetailTables(spark, root), f"{year}-01-01", f"{year + 1}-01-01")
+    cells = in_year.groupingSets([["category_id"], ["category_id", "state"]], "category_id", "state").agg(
+        F.sum("line_total").alias("revenue"),
+        F.sum("profit_amount").alias("profit"),
+        F.count(F.lit(1)).alias("lines"),
+        F.when(F.grouping("state") == 1, "slice").otherwise("dice").alias("cut"),
     )
-    return conform(slice_.unionByName(dice), OLAP_SLICE_DICE_COLUMNS)
+    # The dice is cut along its own keys, so whole cells can be dropped after the aggregate.
+    diced = F.col("state").isin(*states) & F.col("category_id").between(*categories)
+    return conform(cells.where((F.col("cut") == "slice") | diced), OLAP_SLICE_DICE_COLUMNS)
 
 
 OLAP_SLICE_DICE_SQL = (
@@ -204,23 +211,30 @@ OLAP_PIVOT_COLUMNS = (
 
 def olap_pivot(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
     """Category-by-month revenue for one year, and category-by-weekday revenue over all years."""
-    f = fact_with_dims(RetailTables(spark, root))
-    zero = F.lit(0).cast("decimal(22,2)")
-    start = F.to_timestamp_ntz(F.lit(f"{year}-01-01"))
-    end = F.to_timestamp_ntz(F.lit(f"{year + 1}-01-01"))
-    months = f.filter((F.col("sale_date") >= start) & (F.col("sale_date") < end)).withColumn("_m", F.month("sale_date"))
-    # Cells are conditional sums, so a category's row is one partial-plus-final aggregate.
-    by_month = months.groupBy("category_name").agg(
-        *[F.coalesce(F.sum(F.when(F.col("_m") == i, F.col("line_total"))), zero).alias(f"c{i}") for i in range(1, 13)],
-        F.sum("line_total").alias("total"),
-    ).withColumn("axis", F.lit("month"))
-    wd = f.withColumn("_d", F.dayofweek("sale_date"))
-    by_day = wd.groupBy("category_name").agg(
-        *[F.coalesce(F.sum(F.when(F.col("_d") == i, F.col("line_total"))), zero).alias(f"c{i}") for i in range(1, 8)],
-        *[F.lit(None).cast("decimal(22,2)").alias(f"c{i}") for i in range(8, 13)],
-        F.sum("line_total").alias("total"),
-    ).withColumn("axis", F.lit("weekday"))
-    return conform(by_month.unionByName(by_day), OLAP_PIVOT_COLUMNS)
+    f = fact_with_dims(RetailTables(spark, root)).select(
+        "category_name", "line_total", F.dayofweek("sale_date").alias("day"), F.when(F.year("sale_date") == year, F.month("sale_date")).alias("month")
+    )
+
+    def cells(part: str, n: int) -> list[Column]:
+        """Conditional sums, so that a category's row is one partial-plus-final aggregate."""
+        return [F.sum(F.when(F.col(part) == i, F.col("line_total"))).alias(f"{part}_{i}") for i in range(1, n + 1)]
+
+    sums = f.groupBy("category_name").agg(
+        *cells("month", 12),
+        *cells("day", 7),
+        F.sum(F.when(F.col("month").isNotNull(), F.col("line_total"))).alias("month_total"),
+        F.sum("line_total").alias("day_total"),
+        F.count("month").alias("in_year"),
+    )
+
+    def row(axis: str, part: str, n: int) -> Column:
+        amount = lambda i: F.coalesce(F.col(f"{part}_{i}"), F.lit(0)) if i <= n else F.lit(None)
+        columns = [amount(i).cast("decimal(22,2)").alias(f"c{i}") for i in range(1, 13)]
+        return F.struct(F.lit(axis).alias("axis"), *columns, F.col(f"{part}_total").cast("decimal(22,2)").alias("total"))
+
+    rows = F.array(F.when(F.col("in_year") > 0, row("month", "month", 12)), row("weekday", "day", 7))
+    out = sums.select("category_name", F.explode(rows).alias("_row")).where("_row IS NOT NULL").select("category_name", "_row.*")
+    return conform(out, OLAP_PIVOT_COLUMNS)
 
 
 OLAP_PIVOT_SQL = (
@@ -242,11 +256,10 @@ OLAP_YOY_CATEGORY_COLUMNS = (
 
 def olap_yoy_category(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
     """Category revenue in `year` against the year before, with absolute and percent change."""
-    f = fact_with_dims(RetailTables(spark, root)).withColumn("_y", F.year("sale_date"))
+    f = fact_with_dims(RetailTables(spark, root), f"{year - 1}-01-01", f"{year + 1}-01-01").withColumn("_y", F.year("sale_date"))
     zero = F.lit(0).cast("decimal(22,2)")
     out = (
-        f.filter(F.col("_y").isin(year, year - 1))
-        .groupBy("category_id")
+        f.groupBy("category_id")
         .agg(
             F.coalesce(F.sum(F.when(F.col("_y") == year, F.col("line_total"))), zero).alias("rev_2024"),
             F.coalesce(F.sum(F.when(F.col("_y") == year - 1, F.col("line_total"))), zero).alias("rev_2023"),
@@ -348,17 +361,19 @@ OLAP_MTD_COMPARE_COLUMNS = (
 
 def olap_mtd_compare(spark: SparkSession, root: str, month: str = "2024-03") -> DataFrame:
     """Daily and month-to-date revenue of a month beside the previous month's on the same day numbers."""
-    f = fact_with_dims(RetailTables(spark, root))
     y, m = (int(x) for x in month.split("-"))
-    cur_idx = y * 12 + m
-    daily = f.groupBy(month_index("sale_date").alias("_mi"), F.dayofmonth("sale_date").alias("day_of_month")).agg(
-        F.sum("line_total").alias("rev")
+    first_of = lambda index: f"{(index - 1) // 12:04d}-{(index - 1) % 12 + 1:02d}-01"
+    this = y * 12 + m
+    f = fact_with_dims(RetailTables(spark, root), first_of(this - 1), first_of(this + 1))
+    is_current = month_index("sale_date") == this
+    days = f.groupBy(F.dayofmonth("sale_date").alias("day_of_month")).agg(
+        F.sum(F.when(is_current, F.col("line_total"))).alias("current"),
+        F.sum(F.when(~is_current, F.col("line_total"))).alias("previous"),
+        F.count_if(is_current).alias("_lines"),
     )
-    cur = daily.filter(F.col("_mi") == cur_idx).select("day_of_month", F.col("rev").alias("current"))
-    prev = daily.filter(F.col("_mi") == cur_idx - 1).select("day_of_month", F.col("rev").alias("previous"))
-    w = Window.orderBy("day_of_month").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.orderBy("day_of_month").rowsBetween(Window.unboundedPreceding, 0)  # at most 31 rows
     out = (
-        cur.join(prev, "day_of_month", "left")
+        days.where("_lines > 0")
         .withColumn("current_mtd", F.sum("current").over(w))
         .withColumn("previous_mtd", F.sum("previous").over(w))
     )
@@ -432,8 +447,6 @@ CATEGORY_MONTH_SUBTOTALS_COLUMNS = "gset string, category_id long, month string,
 def category_month_subtotals(spark: SparkSession, root: str) -> DataFrame:
     """Completed line revenue by (category, month), category, month and in total, as grouping sets."""
     t = RetailTables(spark, root)
-    from tillroll.operators.sales import lines_with_sales
-
     lines = lines_with_sales(t, completed_only=True, sale_cols=("sale_date",)).join(
         t.products.select("product_id", "category_id"), "product_id"
     ).withColumn("month", F.date_format("sale_date", "yyyy-MM"))

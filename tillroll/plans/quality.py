@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.expr import AS_OF, SALE_STATUSES, conform, day_of, is_blank, lit_date, lit_ts
@@ -380,36 +380,58 @@ DQ_REPORT_COLUMNS = "check_name string, issue_count long, status string"
 
 
 def dq_report(spark: SparkSession, root: str) -> DataFrame:
-    """Issue counts of every check with OK or CRITICAL status, and a TOTAL row."""
+    """Issue counts of every check with OK or CRITICAL status, and a TOTAL row.
+
+    All checks of a table are counted in one aggregate over it.
+    """
     t = RetailTables(spark, root)
-    lines = distinct_lines(t)
-    c, p, s = t.customers, t.products, t.sale_headers
 
-    def count_of(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("issue_count")).select(F.lit(name).alias("check_name"), "issue_count")
+    def with_parent(rows: DataFrame, key: str, parent: DataFrame) -> DataFrame:
+        return rows.join(parent.select(key, F.lit(True).alias(f"_has_{key}")).distinct(), key, "left")
 
-    def anti(child, fk, parent, pk):
-        return child.filter(F.col(fk).isNotNull()).join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
+    def orphan(key: str) -> Column:
+        return F.col(key).isNotNull() & F.col(f"_has_{key}").isNull()
 
-    emails = F.lower(F.trim(F.col("email")))
-    shared = c.filter(F.col("email").isNotNull()).groupBy(emails.alias("_e")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    def counted(rows: DataFrame, checks: dict[str, Column]) -> DataFrame:
+        counts = rows.agg(*[F.count_if(failed).alias(name) for name, failed in checks.items()])
+        pairs = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("issue_count")) for name in checks])
+        return counts.select(F.inline(pairs))
+
+    sales = with_parent(t.sale_headers, "customer_id", t.customers)
+    lines = with_parent(with_parent(distinct_lines(t), "sale_id", t.sale_headers), "product_id", t.products)
+    products = with_parent(t.products, "category_id", t.categories)
+    emails = t.customers.groupBy(F.lower(F.trim("email")).alias("email")).agg(
+        F.count("email").alias("n"), F.count_if(~F.col("email").rlike(EMAIL_PATTERN)).alias("invalid")
+    )
+    shared = F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0))
+    by_email = emails.agg(F.coalesce(shared, F.lit(0)).alias("shared"), F.coalesce(F.sum("invalid"), F.lit(0)).alias("invalid"))
     checks = [
-        count_of("orphan_sale_customer", anti(s, "customer_id", c, "customer_id")),
-        count_of("orphan_line_sale", anti(lines, "sale_id", s, "sale_id")),
-        count_of("orphan_line_product", anti(lines, "product_id", p, "product_id")),
-        count_of("orphan_product_category", anti(p, "category_id", t.categories, "category_id")),
-        count_of("header_arithmetic", s.filter(F.abs(F.col("total_amount") - _header_formula()) > 1)),
-        count_of("line_arithmetic", lines.filter(F.col("line_total").isNotNull() & (F.abs(F.col("line_total") - _line_formula()) > 1))),
-        count_of("negative_stock", p.filter(F.col("stock") < 0)),
-        count_of("nonpositive_quantity", lines.filter(F.col("quantity") <= 0)),
-        count_of("duplicate_email", c.join(shared, emails == F.col("_e"), "left_semi")),
-        count_of("invalid_email", c.filter(~F.col("email").rlike(EMAIL_PATTERN))),
-        count_of("cost_above_price", p.filter(F.col("cost_price") > F.col("price"))),
+        counted(
+            sales,
+            {"orphan_sale_customer": orphan("customer_id"), "header_arithmetic": F.abs(F.col("total_amount") - _header_formula()) > 1},
+        ),
+        counted(
+            lines,
+            {
+                "orphan_line_sale": orphan("sale_id"),
+                "orphan_line_product": orphan("product_id"),
+                "line_arithmetic": F.abs(F.col("line_total") - _line_formula()) > 1,
+                "nonpositive_quantity": F.col("quantity") <= 0,
+            },
+        ),
+        counted(
+            products,
+            {
+                "orphan_product_category": orphan("category_id"),
+                "negative_stock": F.col("stock") < 0,
+                "cost_above_price": F.col("cost_price") > F.col("price"),
+            },
+        ),
+        by_email.selectExpr("stack(2, 'duplicate_email', shared, 'invalid_email', invalid) AS (check_name, issue_count)"),
     ]
-    rows = _union(checks)
-    total = rows.agg(F.sum("issue_count").alias("issue_count")).select(F.lit("TOTAL").alias("check_name"), "issue_count")
-    out = rows.unionByName(total).withColumn("status", F.when(F.col("issue_count") == 0, "OK").otherwise("CRITICAL"))
-    return conform(out, DQ_REPORT_COLUMNS)
+    counts = _union(checks).rollup("check_name").agg(F.sum("issue_count").alias("issue_count"))
+    out = counts.withColumn("check_name", F.coalesce("check_name", F.lit("TOTAL")))
+    return conform(out.withColumn("status", F.when(F.col("issue_count") == 0, "OK").otherwise("CRITICAL")), DQ_REPORT_COLUMNS)
 
 
 DQ_REPORT_SQL = """

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.expr import AS_OF, TAX_RATE, conform, day_of, days_between, is_completed, lit_date, money, price_range
-from tillroll.operators.sales import distinct_lines
-from tillroll.plans.maintenance import REGION_STATES
+from tillroll.operators.sales import REGION_STATES, distinct_lines
 from tillroll.session import new_run_path, work_path
 from tillroll.sources.tables import RetailTables, read_if_written
 
@@ -32,11 +31,18 @@ SALES_FACT_COLUMNS = (
 )
 
 
-def fact_rows(lines: DataFrame, sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Fact rows from distinct lines: completed sales with a known product and customer, amounts to cents."""
+def fact_rows(lines: DataFrame, sales: DataFrame, products: DataFrame, customers: DataFrame, attributes: str = "") -> DataFrame:
+    """Fact rows from distinct lines: completed sales with a known product and customer, amounts to cents.
+
+    `attributes` lists further columns with their types, which come from the sales, products or
+    customers given, so that a report on them joins each table once.
+    """
+    names = [column.split()[0] for column in attributes.split(",") if column]
+    of = lambda table, *own: table.select(*own, *[n for n in names if n in table.columns and n not in own])
     s = sales.filter(is_completed("status")).select("sale_id", "customer_id", "sale_date")
-    s = s.join(customers.select("customer_id"), "customer_id", "left_semi")
-    p = products.select("product_id", "cost_price")
+    of_customer = of(customers, "customer_id")
+    s = s.join(of_customer, "customer_id", "inner" if len(of_customer.columns) > 1 else "left_semi")
+    p = of(products, "product_id", "cost_price")
     j = lines.join(s, "sale_id").join(p, "product_id")
     disc = F.coalesce(F.col("discount"), F.lit(0).cast("decimal(5,2)"))
     gross = F.col("unit_price") * F.col("quantity")
@@ -51,7 +57,7 @@ def fact_rows(lines: DataFrame, sales: DataFrame, products: DataFrame, customers
         .withColumn("cost_amount", cost)
         .withColumn("profit_amount", money(F.col("line_total") - F.col("cost_amount")))
     )
-    return conform(out, SALES_FACT_COLUMNS)
+    return conform(out, SALES_FACT_COLUMNS + (f", {attributes}" if attributes else ""))
 
 
 def sales_fact_frame(t: RetailTables) -> DataFrame:
@@ -263,9 +269,11 @@ class Warehouse:
     tables and checkpoint together, and a run that stops before it changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, columns: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # A partitioned table has no file to tell its columns while it is empty.
+        self.columns = {"fact_sales": SALES_FACT_COLUMNS, "daily_summary": DAILY_SUMMARY_COLUMNS} | (columns or {})
 
     def _add_rows(self, name: str, rows: list[dict]) -> None:
         lines = self.spark.createDataFrame([(json.dumps(row, sort_keys=True),) for row in rows], "line string")
@@ -287,9 +295,7 @@ class Warehouse:
         return self.read(name, folders) if folders else None
 
     def read(self, name: str, folders: list[str]) -> DataFrame:
-        # A table that is partitioned by date has no file to tell its columns while it is empty.
-        columns = {"fact_sales": SALES_FACT_COLUMNS, "daily_summary": DAILY_SUMMARY_COLUMNS}.get(name)
-        reader = self.spark.read.schema(columns) if columns else self.spark.read
+        reader = self.spark.read.schema(self.columns[name]) if name in self.columns else self.spark.read
         return reduce(DataFrame.unionByName, [reader.parquet(f"{self.root}/{name}/{folder}") for folder in folders])
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:

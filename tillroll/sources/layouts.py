@@ -11,14 +11,13 @@ write: adaptive execution splits a large partition over tasks and joins small on
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from tillroll.functions.expr import conform, month_index
+from tillroll.functions.expr import month_index
 from tillroll.sources.schemas import schema_of
 
 
@@ -101,58 +100,3 @@ def evolve_to_schema(frames: list[DataFrame], target: StructType, defaults: dict
                 cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
         parts.append(df.select(*cols))
     return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def archive_months(
-    spark: SparkSession,
-    live_headers: DataFrame,
-    live_lines: DataFrame,
-    cut: str,
-    archive_path: str,
-    new_live_path: str,
-) -> DataFrame:
-    """Move months before `cut` from a live month layout to an archive.
-
-    Lines follow their sale's month; lines whose sale is missing stay live. Each run
-    adds a folder of its own to the archive and touches no earlier one. Its rows are
-    counted back against the source counts before the remaining months are published
-    as a new live version. Returns one row per (table_name, period) archived, none if
-    all months before `cut` have been moved already.
-    """
-    cut_idx = month_index(F.to_timestamp_ntz(F.lit(cut)))
-    h = live_headers.withColumn("_mi", F.col("year") * 12 + F.col("month"))
-    old_h = h.filter(F.col("_mi") < cut_idx)
-    keep_h = h.filter(~(F.col("_mi") < cut_idx) | F.col("_mi").isNull())
-    months = h.select("sale_id", "year", "month", "_mi")
-    lines = live_lines.join(months, "sale_id", "left")
-    old_l = lines.filter(F.col("_mi") < cut_idx)
-    keep_l = lines.filter(~(F.col("_mi") < cut_idx) | F.col("_mi").isNull())
-
-    def period(df: DataFrame) -> DataFrame:
-        return df.select(F.format_string("%04d-%02d", F.col("year"), F.col("month")).alias("period"))
-
-    expected = (
-        period(old_h).groupBy("period").count().withColumn("table_name", F.lit("sale_headers"))
-        .unionByName(period(old_l).groupBy("period").count().withColumn("table_name", F.lit("sale_details")))
-    )
-    expected = expected.checkpoint()
-    run, written = uuid.uuid4().hex, []
-    for table, rows in (("sale_headers", old_h.drop("_mi")), ("sale_details", old_l.drop("_mi"))):
-        folder = f"{archive_path}/{table}/run={run}"
-        rows.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(folder)
-        back = spark.read.schema(rows.schema).parquet(folder)
-        written.append(period(back).groupBy("period").count().withColumn("table_name", F.lit(table)))
-    got = written[0].unionByName(written[1])
-    mismatch = expected.exceptAll(got).count() + got.exceptAll(expected).count()
-    if mismatch:
-        raise RuntimeError(f"archive check failed: {mismatch} period counts differ; live layout left unchanged")
-    keep_h.drop("_mi").hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(f"{new_live_path}/sale_headers")
-    keep_l.drop("_mi", "year", "month").write.parquet(f"{new_live_path}/sale_details")
-    return expected.select("table_name", "period", F.col("count").alias("rows_archived"))
-
-
-ARCHIVE_COLUMNS = "table_name string, period string, rows_archived long"
-
-
-def archive_summary(df: DataFrame) -> DataFrame:
-    return conform(df, ARCHIVE_COLUMNS)
