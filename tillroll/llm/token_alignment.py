@@ -2,11 +2,12 @@
 
 A byte-level vocabulary (A) and a vocabulary of pieces (B) cut the same bytes. Where a
 token of each ends at one byte offset, the two are linked, and the tokens up to there form
-a group. Links are counted in two passes over the texts:
+a group. Encoding takes most of the time, so it is done once and the ids are written. Links
+are then counted in two passes over them:
 
 1. Every task counts its pairs of ids. A minimal perfect hash then gives each distinct pair
    an index, so that counts are plain vectors, which are summed as a tree of tasks.
-2. The texts are aligned again, and each link looks up its count. The pair stored at its
+2. The ids are aligned again, and each link looks up its count. The pair stored at its
    index tells whether the pair is known.
 
 The index holds at most INDEXED pairs, those that most tasks have seen. Any further, rare
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tokens import VOCABULARY, encode, tokenizer_folder
-from tillroll.llm.words import mix, row_slices
+from tillroll.llm.words import mix, row_slices, text_bytes
 from tillroll.session import ensure_work_dir
 
 PIECES = "piece_bpe_32k.model"
@@ -71,26 +72,51 @@ def _decimals(n: int) -> tuple[np.ndarray, np.ndarray]:
     return texts.view(np.uint8).reshape(n, -1), np.char.str_len(texts)
 
 
+def _id_type(folder: str) -> np.dtype:
+    """The smallest type that holds every id of both vocabularies."""
+    return np.min_scalar_type(max(len(_byte_tokens(folder)), len(_pieces(folder)[1])))
+
+
+def _encoded(docs: DataFrame, folder: str) -> DataFrame:
+    """doc_id, and as `a` and `b` the ids that the two tokenizers give each text, none for texts
+    that one of them does not give back byte by byte."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a_bytes, (model, b_bytes), kind = _byte_tokens(folder), _pieces(folder), _id_type(folder)
+        for batch in (part for whole in batches for part in row_slices(whole)):
+            columns = [], []
+            for text in batch.column("text").to_pylist():
+                a, b = [], []
+                if text:
+                    spaced = " " + text
+                    a, b, plain = encode(spaced, folder), model.encode(text, num_threads=1), spaced.encode()
+                    if not b"".join(map(a_bytes.__getitem__, a)) == plain == b"".join(map(b_bytes.__getitem__, b)):
+                        a, b = [], []
+                for column, ids in zip(columns, (a, b)):
+                    column.append(np.array(ids, kind).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c, pa.binary()) for c in columns]], ["doc_id", "a", "b"])
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {doc_id}, a binary, b binary")
+
+
 class Alignment:
-    """The tokens and links of some texts, end to end."""
-
-    def __init__(self, texts: pa.Array, folder: str):
-        a_bytes, (model, b_bytes) = _byte_tokens(folder), _pieces(folder)
-        a_ids, b_ids, a_count, b_count = [], [], np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-        for row, text in enumerate(texts.to_pylist()):
-            if not text:
-                continue
-            spaced = " " + text
-            a, b, plain = encode(spaced, folder), model.encode(text, num_threads=1), spaced.encode()
-            if b"".join(map(a_bytes.__getitem__, a)) == plain == b"".join(map(b_bytes.__getitem__, b)):
-                a_ids += a
-                b_ids += b
-                a_count[row], b_count[row] = len(a), len(b)
-        self.a_ids, self.b_ids = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
+    """The tokens and links of some encoded texts, end to end."""
+
+    def __init__(self, batch: pa.RecordBatch, folder: str):
+        a_bytes, b_bytes, kind = _byte_tokens(folder), _pieces(folder)[1], _id_type(folder)
+
+        def ids(column: str) -> tuple[np.ndarray, np.ndarray]:
+            raw, begins = text_bytes(batch.column(column))
+            return np.frombuffer(raw.tobytes(), kind).astype(np.int64), np.diff(begins) // kind.itemsize
+
+        (self.a_ids, a_count), (self.b_ids, b_count) = ids("a"), ids("b")
         self.a_count, self.b_count, self.n_b = a_count, b_count, len(b_bytes)
         a_ends = np.cumsum(np.array([len(t) for t in a_bytes])[self.a_ids])
         b_ends = np.cumsum(np.array([len(t) for t in b_bytes])[self.b_ids])
-        _, self.a_at, self.b_at = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+        is_end = np.zeros((2, a_ends[-1] + 1 if len(a_ends) else 1), bool)
+        is_end[0, a_ends], is_end[1, b_ends] = True, True
+        self.a_at, self.b_at = np.flatnonzero(is_end[1, a_ends]), np.flatnonzero(is_end[0, b_ends])
         self.pairs = self.a_ids[self.a_at] * self.n_b + self.b_ids[self.b_at]
         self.links = np.searchsorted(self.a_at, np.append(0, np.cumsum(a_count)))
 
@@ -145,14 +171,14 @@ class PairIndex:
         return np.where(known, found, -1)
 
 
-def _partial_counts(docs: DataFrame, folder: str) -> DataFrame:
+def _partial_counts(encoded: DataFrame, folder: str) -> DataFrame:
     """Pairs and how often tasks have linked them: a row per pair and a few megabytes of text
     at most, most often one per pair and task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in (part for whole in batches for part in row_slices(whole)):
-            new, times = np.unique(Alignment(batch.column("text"), folder).pairs, return_counts=True)
+        for batch in (part for whole in batches for part in row_slices(whole, "a")):
+            new, times = np.unique(Alignment(batch, folder).pairs, return_counts=True)
             pairs, back = np.unique(np.concatenate([pairs, new]), return_inverse=True)
             counts = np.bincount(back, np.concatenate([counts, times]), len(pairs)).astype(np.int64)
             if len(pairs) > INDEXED:
@@ -160,7 +186,7 @@ def _partial_counts(docs: DataFrame, folder: str) -> DataFrame:
                 pairs, counts = pairs[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
-    return docs.select("text").mapInArrow(count, "pair long, n long")
+    return encoded.mapInArrow(count, "pair long, n long")
 
 
 def _summed_vector(partial: DataFrame, index) -> np.ndarray:
@@ -203,7 +229,8 @@ def align_tokens(docs: DataFrame, folder: str | None = None, indexed: int = INDE
     string. Repeated rows count each time. `indexed` bounds the index of pairs, not the result.
     """
     spark, folder = docs.sparkSession, tokenizer_folder(folder)
-    partial = _partial_counts(docs, folder).checkpoint()
+    encoded = _encoded(docs, folder).checkpoint()
+    partial = _partial_counts(encoded, folder).checkpoint()
     seen = partial.groupBy("pair").agg(F.count(F.lit(1)).alias("tasks"))
     held = seen.orderBy(F.desc("tasks"), "pair").limit(indexed + 1).select("pair").toArrow().column(0).to_numpy()
     index = spark.sparkContext.broadcast(PairIndex(held[:indexed]))
@@ -221,8 +248,8 @@ def align_tokens(docs: DataFrame, folder: str | None = None, indexed: int = INDE
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, best = table.value
-        for batch in (part for whole in batches for part in row_slices(whole)):
-            found = Alignment(batch.column("text"), folder)
+        for batch in (part for whole in batches for part in row_slices(whole, "a")):
+            found = Alignment(batch, folder)
             at = index.value.find(found.pairs)
             count = np.where(at >= 0, np.append(counts, 0)[at], 0)
             is_best = (at >= 0) & (count == best[found.pairs % n_b])
@@ -233,7 +260,7 @@ def align_tokens(docs: DataFrame, folder: str | None = None, indexed: int = INDE
             names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "others"]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c, pa.int64()) for c in columns], found.groups(), others], names)
 
-    out = docs.select("doc_id", "text").mapInArrow(look_up, ALIGNED_SCHEMA.format(docs.schema["doc_id"].dataType.simpleString()))
+    out = encoded.mapInArrow(look_up, ALIGNED_SCHEMA.format(docs.schema["doc_id"].dataType.simpleString()))
     return out.drop("others") if rare is None else _with_rare(out, rare, best)
 
 
