@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tillroll.llm import chat, contamination, near_duplicates, repeated_lines
@@ -182,6 +183,19 @@ def test_filter_after_line_removal_splits_no_text_again(spark):
     assert splits(out.where("trim(text) = ''")) == splits(out) > 0
 
 
+def test_frequent_passages_meet_in_no_join(spark):
+    """One made-up passage in 400 texts, whose windows are compared in groups first."""
+    rows = [(i, f"own {i}\nfirst line\nsecond line\nthird line\nend {i}") for i in range(400)]
+    docs = frame(spark, rows).checkpoint()
+    placed = docs.select(repeated_lines.place().alias("place"), F.hash("text").alias("text_hash"), "text")
+    found = repeated_lines.repeated_windows(placed)
+    assert sorted((r.place, r.first_line, r.further) for r in found.collect()) == [(i, 1, 2) for i in range(1, 400)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "ReusedExchange" in plan
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert got == {i: text if i == 0 else f"own {i}\nend {i}" for i, text in rows}
+
+
 def test_repeated_lines_odd_rows(spark):
     text = "one\ntwo\nthree"
     rows = [(1, text), (1, text), (2, text + "\nfour"), (3, None), (4, ""), (None, "x\n" + text)]

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from tillroll.session import ensure_work_dir
 
 WINDOW_LINES = 3
-#: Buckets of window hashes whose sizes are counted, and how many times the mean size a
+#: Buckets of window hashes whose sizes are estimated, and how many times the mean size a
 #: bucket has if it holds a frequent window.
 BUCKETS, FREQUENT = 4096, 4
+#: One in so many texts is enough for this estimate, which only decides how windows are
+#: dealt over tasks. Windows of frequent buckets are dealt over so many groups first.
+ESTIMATE, GROUPS = 16, 64
 #: Characters that a passage within one or two paragraphs must have, so that stock phrases
 #: of a few short sentences, such as a license line, stay.
 PASSAGE_CHARS = 100
@@ -63,53 +66,52 @@ def joined_lines(lines: Column) -> Column:
     return F.array_join(F.transform(lines, with_mark), "")
 
 
-def hashed_lines(docs: DataFrame) -> DataFrame:
-    """For every row its number `row`, doc_id, text_hash, `place` in the order of documents,
-    and the hashes of its lines, null for lines without a word."""
-    worded = lambda x: F.regexp_like(x["line"], F.lit("[^ \\t\\x0B\\f\\r]"))
-    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64("text")
-    # Rows without an id come before all others, in the order of their texts' hashes.
-    unnamed = F.lit(-(2**63)) + text_hash.bitwiseAND(F.lit(2**62 - 1))
-    return docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        doc_id.alias("doc_id"),
-        text_hash.alias("text_hash"),
-        F.coalesce(doc_id, unnamed).alias("place"),
-        F.transform(broken_lines(F.col("text")), lambda x: F.when(worded(x), F.xxhash64(x["line"]))).alias("hashes"),
-    )
+def place() -> Column:
+    """A document's number in the order of documents: rows without an id come before all
+    others, in the order of their texts' hashes."""
+    unnamed = F.lit(-(2**63)) + F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1))
+    return F.coalesce(F.col("doc_id").cast("long"), unnamed)
 
 
-def repeated_windows(rows: DataFrame) -> DataFrame:
-    """Later occurrences of repeated windows in hashed lines: row, first_line and the number of
-    `further` lines up to the last.
-
-    Each window is shuffled once and compared in the task of its hash. Windows that are so
-    frequent that they would fill such a task go another way: their first occurrences are
-    found by a partial aggregate and joined back.
-    """
-    numbered = F.transform("hashes", lambda x, i: F.struct(i.alias("at"), x.alias("hash")))
-    worded = rows.select("row", "place", F.filter(numbered, lambda x: x["hash"].isNotNull()).alias("w"))
+def windows(docs: DataFrame) -> DataFrame:
+    """Every three consecutive lines with a word, for documents with their place: the hash
+    `window`, first_line and the number of `further` lines up to the last."""
+    worded = lambda x: F.regexp_like(x["line"], F.lit("[^ \\t\\x0B\\f\\r]"))
+    hashes = F.transform(broken_lines(F.col("text")), lambda x, i: F.struct(i.alias("at"), F.when(worded(x), F.xxhash64(x["line"])).alias("hash")))
+    # An exploded array of one builds the lines once, not for each use of them.
+    lines = docs.select("place", "text_hash", F.explode(F.array(F.filter(hashes, lambda x: x["hash"].isNotNull()))).alias("w"))
     n_windows = F.greatest(F.size("w") - (WINDOW_LINES - 1), F.lit(0))
     shifted = F.arrays_zip(
         F.col("w").alias("x"), F.slice("w", 2, F.size("w")).alias("y"), F.slice("w", 3, F.size("w")).alias("z")
     )
-    windows = worded.select("row", "place", F.explode(F.slice(shifted, 1, n_windows)).alias("t")).select(
+    # What differs between the windows of a text comes first: a shuffle packs the rest well.
+    return lines.select("place", "text_hash", F.explode(F.slice(shifted, 1, n_windows)).alias("t")).select(
         F.xxhash64("t.x.hash", "t.y.hash", "t.z.hash").alias("window"),
-        "place",
-        "row",
         F.col("t.x.at").alias("first_line"),
-        # Nearly always the same number, which takes no room in a shuffle.
         (F.col("t.z.at") - F.col("t.x.at")).alias("further"),
+        "place",
+        "text_hash",
     )
+
+
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """Later occurrences of repeated windows: place, text_hash, first_line and further.
+
+    Each window is shuffled once and compared in the task of its hash. Windows that are so
+    frequent that they would fill such a task are compared within groups of texts, and the
+    first of each group once more with each other.
+    """
     bucket = F.col("window").bitwiseAND(F.lit(BUCKETS - 1))
-    sizes = {r.bucket: r.n for r in windows.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    some = windows(docs.where(F.pmod("text_hash", F.lit(ESTIMATE)) == 0))
+    sizes = {r.bucket: r.n for r in some.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n")).collect()}
     frequent = bucket.isin([k for k, n in sizes.items() if n * BUCKETS > FREQUENT * sum(sizes.values())])
-    in_order = Window.partitionBy("window").orderBy("place", "row", "first_line")
-    rare = windows.where(~frequent).withColumn("n", F.row_number().over(in_order)).where("n > 1")
-    occurrence = F.struct("place", "row", "first_line")
-    firsts = windows.where(frequent).groupBy("window").agg(F.min(occurrence).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    others = windows.where(frequent).join(firsts, "window").where(occurrence > F.col("first"))
-    return rare.select("row", "first_line", "further").unionByName(others.select("row", "first_line", "further"))
+    group = F.when(frequent, F.pmod(F.xxhash64("text_hash"), F.lit(GROUPS))).otherwise(0)
+    # Equal ranks are copies of one document.
+    in_order = lambda *by: F.rank().over(Window.partitionBy("window", *by).orderBy("place", "text_hash", "first_line"))
+    found = windows(docs).withColumn("n", in_order(group))
+    # Named by n too, so that both parts read one shuffle and texts are split once.
+    firsts = found.where(F.when(F.col("n") == 1, frequent)).withColumn("n", in_order())
+    return found.where("n > 1").unionByName(firsts.where("n > 1")).select("place", "text_hash", "first_line", "further")
 
 
 def merged_passages(spans: Column) -> Column:
@@ -130,12 +132,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     same lines. Null ids come first in the order of occurrences. No row is
     dropped; a text whose every line is repeated becomes empty.
     """
-    # Read several times: the hashes of all lines take less room than their windows, and less time than splitting again.
-    rows = hashed_lines(docs).checkpoint()
-    spans = repeated_windows(rows).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first_line", (F.col("first_line") + F.col("further")).alias("last_line")))).alias("spans"))
-    texts = rows.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.min("row").alias("row"))
-    removed = texts.join(spans, "row").select("_doc", "_hash", merged_passages(F.col("spans")).alias("_passages"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
+    placed = docs.select(place().alias("place"), F.hash("text").alias("text_hash"), "text")
+    span = F.struct("first_line", (F.col("first_line") + F.col("further")).alias("last_line"))
+    spans = repeated_windows(placed).groupBy("place", "text_hash").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    removed = spans.select(F.col("place").alias("_place"), F.col("text_hash").alias("_hash"), merged_passages(F.col("spans")).alias("_passages"))
+    same = (place() == F.col("_place")) & (F.hash("text") == F.col("_hash"))
     joined = docs.join(removed, same, "left").withColumn("_lines", F.when(F.col("_passages").isNotNull(), broken_lines(F.col("text"))))
 
     def counts(passage: Column) -> Column:
