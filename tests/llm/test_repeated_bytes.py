@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import repeated_bytes
@@ -53,3 +55,12 @@ def test_long_texts_are_cut_into_overlapping_pieces(spark):
 def test_no_rows_and_clashing_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, doc string, removed int, gram int")
     assert repeated_bytes.remove_repeated_bytes(docs).collect() == []
+
+
+def test_rows_of_buckets_hold_ten_bytes_that_do_not_pack():
+    """A shuffle of them is most of the disk that the removal needs."""
+    rng = np.random.default_rng(3)
+    batch = pa.RecordBatch.from_pydict({"doc": [5], "text": [rng.integers(97, 123, 1 << 16).astype(np.uint8).tobytes().decode()]})
+    (rows,) = repeated_bytes._rows(iter([batch]), 0, repeated_bytes.PIECE, repeated_bytes.COMMON)
+    changing = [np.ptp(np.frombuffer(rows.column(c).buffers()[1], np.uint8)[: 8 * len(rows.column(c))].reshape(-1, 8), axis=0) > 0 for c in ("context", "gram")]
+    assert np.concatenate(changing).tolist() == [False] * 3 + [True] * 10 + [False] * 3
