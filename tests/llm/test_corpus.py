@@ -196,6 +196,15 @@ def test_frequent_passages_meet_in_no_join(spark):
     assert got == {i: text if i == 0 else f"own {i}\nend {i}" for i, text in rows}
 
 
+def test_only_frequent_windows_are_sorted_again(spark):
+    """Made-up texts with a common passage: the second sort reads a filtered shuffle."""
+    docs = frame(spark, [(i, f"own {i}\nfirst line\nsecond line\nthird line") for i in range(100)]).checkpoint()
+    found = repeated_lines.repeated_windows(docs.select(repeated_lines.place().alias("place"), F.hash("text").alias("text_hash"), "text"))
+    assert found.count() == 99 and len(found.collect()) == 99
+    steps = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any(" Sort " in above and " Filter " in below for above, below in zip(steps, steps[1:]))
+
+
 def test_repeated_lines_odd_rows(spark):
     text = "one\ntwo\nthree"
     rows = [(1, text), (1, text), (2, text + "\nfour"), (3, None), (4, ""), (None, "x\n" + text)]

@@ -37,23 +37,35 @@ LINE_WORDS = 10
 BREAKS = [" (?=[^abcdehilnorstu])", " (?=[bnsu])", " (?=[clr])", " (?=[dhi])", " (?=[ao])", " "]
 
 
+def _long(line: Column) -> Column:
+    return F.substring_index(line, " ", LINE_WORDS) != line
+
+
 def _parts(line: Column, breaks: list[str]) -> Column:
-    """The line itself up to LINE_WORDS words, or else its parts."""
-    if not breaks:
-        return F.array(line)
-    parts = F.flatten(F.transform(F.split(line, breaks[0], -1), lambda part: _parts(part, breaks[1:])))
-    return F.when(F.substring_index(line, " ", LINE_WORDS) == line, F.array(line)).otherwise(parts)
+    """The parts of a line of more than LINE_WORDS words."""
+    parts = F.split(line, breaks[0], -1)
+    return _with_parts(parts, breaks[1:]) if breaks[1:] else parts
+
+
+def _with_parts(lines: Column, breaks: list[str]) -> Column:
+    """The lines, of which long ones are broken. Mostly there are none, and no array is built anew."""
+    broken = lambda xs: F.flatten(F.transform(xs, lambda x: F.when(_long(x), _parts(x, breaks)).otherwise(F.array(x))))
+    # A transformed array of one builds the lines once, not for each use of them.
+    return F.get(F.transform(F.array(lines), lambda xs: F.when(F.exists(xs, _long), broken(xs)).otherwise(xs)), F.lit(0))
+
+
+def _paragraph_lines(paragraph: Column) -> Column:
+    return _with_parts(F.split(paragraph, SENTENCE_END, -1), BREAKS)
 
 
 def broken_lines(text: Column) -> Column:
     """The text's lines, one per sentence or part of a long one, each with the number of
     its paragraph."""
 
-    def sentences(paragraph: Column, i: Column) -> Column:
-        parts = F.flatten(F.transform(F.split(paragraph, SENTENCE_END, -1), lambda line: _parts(line, BREAKS)))
-        return F.transform(parts, lambda line: F.struct(i.alias("paragraph"), line.alias("line")))
+    def numbered(paragraph: Column, i: Column) -> Column:
+        return F.transform(_paragraph_lines(paragraph), lambda line: F.struct(i.alias("paragraph"), line.alias("line")))
 
-    return F.flatten(F.transform(F.split(text, "\n", -1), sentences))
+    return F.flatten(F.transform(F.split(text, "\n", -1), numbered))
 
 
 def joined_lines(lines: Column) -> Column:
@@ -76,8 +88,10 @@ def place() -> Column:
 def windows(docs: DataFrame) -> DataFrame:
     """Every three consecutive lines with a word, for documents with their place: the hash
     `window`, first_line and the number of `further` lines up to the last."""
-    worded = lambda x: F.regexp_like(x["line"], F.lit("[^ \\t\\x0B\\f\\r]"))
-    hashes = F.transform(broken_lines(F.col("text")), lambda x, i: F.struct(i.alias("at"), F.when(worded(x), F.xxhash64(x["line"])).alias("hash")))
+    # Most lines begin with a character after the space, which spares the search for a word.
+    worded = lambda line: (line >= "!") | F.regexp_like(line, F.lit("[^ \\t\\x0B\\f\\r]"))
+    broken = F.flatten(F.transform(F.split("text", "\n", -1), _paragraph_lines))
+    hashes = F.transform(broken, lambda line, i: F.struct(i.alias("at"), F.when(worded(line), F.xxhash64(line)).alias("hash")))
     # An exploded array of one builds the lines once, not for each use of them.
     lines = docs.select("place", "text_hash", F.explode(F.array(F.filter(hashes, lambda x: x["hash"].isNotNull()))).alias("w"))
     n_windows = F.greatest(F.size("w") - (WINDOW_LINES - 1), F.lit(0))
@@ -108,9 +122,12 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     group = F.when(frequent, F.pmod(F.xxhash64("text_hash"), F.lit(GROUPS))).otherwise(0)
     # Equal ranks are copies of one document.
     in_order = lambda *by: F.rank().over(Window.partitionBy("window", *by).orderBy("place", "text_hash", "first_line"))
-    found = windows(docs).withColumn("n", in_order(group))
-    # Named by n too, so that both parts read one shuffle and texts are split once.
-    firsts = found.where(F.when(F.col("n") == 1, frequent)).withColumn("n", in_order())
+    dealt = windows(docs).withColumn("group", group).repartition("window", "group")
+    found = dealt.withColumn("n", in_order("group"))
+    # The partition's number keeps this filter behind the shuffle, so that both parts read the
+    # same one and texts are split once, but only frequent windows are sorted again.
+    again = dealt.where(F.when(frequent, F.spark_partition_id() >= 0))
+    firsts = again.withColumn("n", in_order("group")).where("n = 1").withColumn("n", in_order())
     return found.where("n > 1").unionByName(firsts.where("n > 1")).select("place", "text_hash", "first_line", "further")
 
 
