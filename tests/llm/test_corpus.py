@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,6 +178,40 @@ def test_passages_inside_long_sentences(spark):
         assert got[i].startswith(around[0]) and got[i].endswith(around[1])
 
 
+def plain_lines(text):
+    """Sentences, and parts of those with over ten words, broken at more and more kinds of spaces."""
+    breaks = [" (?=[^abcdehilnorstu])", " (?=[bnsu])", " (?=[clr])", " (?=[dhi])", " (?=[ao])", " "]
+    out = []
+    for number, paragraph in enumerate(text.split("\n")):
+        lines = re.split("(?<=[.!?]) ", paragraph)
+        for at in breaks:
+            lines = [part for line in lines for part in (re.split(at, line) if line.count(" ") >= 10 else [line])]
+        out += [(number, line) for line in lines]
+    return out
+
+
+def test_lines_of_any_text(spark):
+    """Made-up texts with odd spaces, other scripts and words that begin alike."""
+    rng = random.Random(8)
+
+    def text():
+        letters = rng.choice(["abcdeinorstx", "te", "aoetdh", "xyzt", "abcdefghijklmnopqrstuvwxyz.Aé日😀\r\t"])
+        word = lambda: "".join(rng.choice(letters) for _ in range(rng.randint(0, 4))) + rng.choice([""] * 12 + [".", "!"])
+        return "".join(word() + rng.choice([" "] * 15 + ["  ", "\n", "\n\n"]) for _ in range(rng.randint(0, 60)))
+
+    texts = ["", " ", "\n", " ".join("t" * 11), *(text() for _ in range(2000))]
+    got = frame(spark, enumerate(texts)).select("text", repeated_lines.broken_lines(F.col("text")).alias("lines")).collect()
+    assert len(got) == len(texts)
+    assert all([tuple(x) for x in r.lines] == plain_lines(r.text) for r in got)
+
+
+def test_windows_read_each_text_once(spark):
+    """All lines come from one pass over the text, without an array for each sentence."""
+    docs = frame(spark, [(1, "a. b. c.")]).select(repeated_lines.place().alias("place"), F.hash("text").alias("text_hash"), "text")
+    plan = repeated_lines.windows(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1 and "split(" not in plan
+
+
 def test_filter_after_line_removal_splits_no_text_again(spark):
     out = repeated_lines.remove_repeated_lines(frame(spark, [(1, "a. b. c.")]).checkpoint())
     splits = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count(repeated_lines.SENTENCE_END)

@@ -23,6 +23,8 @@ BUCKETS, FREQUENT = 4096, 4
 #: One in so many texts is enough for this estimate, which only decides how windows are
 #: dealt over tasks. Windows of frequent buckets are dealt over so many groups first.
 ESTIMATE, GROUPS = 16, 64
+#: The place of a group's number in the upper bits of a window's hash.
+GROUP_SHIFT = 58
 #: Characters that a passage within one or two paragraphs must have, so that stock phrases
 #: of a few short sentences, such as a license line, stay.
 PASSAGE_CHARS = 100
@@ -34,28 +36,35 @@ LINE_WORDS = 10
 #: in parts that are still too long, before more and more frequent ones, in the end before
 #: any. The words alone set the places, so at most LINE_WORDS words at either end of a
 #: passage depend on what stands around it, and 50 words hold three equal lines anywhere.
-BREAKS = [" (?=[^abcdehilnorstu])", " (?=[bnsu])", " (?=[clr])", " (?=[dhi])", " (?=[ao])", " "]
+#: For each kind but the last, these are the first letters of words that stay with the line.
+UNBROKEN = ["abcdehilnorstu", "acdehilort", "adehiot", "aeot", "et"]
 
 
-def _long(line: Column) -> Column:
-    return F.substring_index(line, " ", LINE_WORDS) != line
+def _line_pattern() -> str:
+    """A regular expression for one line and the space or line break after it.
 
+    A line goes up to the first break if that leaves LINE_WORDS words at most, or else up to
+    the first break of the next kind. A line that begins at a break of one kind is part of a
+    sentence too long for all kinds before it, so those are not tried there.
+    """
+    word = r"[^ \n]*+"
+    begin = rf"(?<![^\n])|(?<={SENTENCE_END})"
+
+    def line(begin: str, first: str) -> str:
+        """A line of words that begin with `first`, from the second word on."""
+        more = rf" {first}(?<!{SENTENCE_END})"
+        return rf"(?:{begin}){word}(?:{more}{word}){{0,{LINE_WORDS - 1}}}+(?!{more})"
 
-def _parts(line: Column, breaks: list[str]) -> Column:
-    """The parts of a line of more than LINE_WORDS words."""
-    parts = F.split(line, breaks[0], -1)
-    return _with_parts(parts, breaks[1:]) if breaks[1:] else parts
+    kinds = [line(rf"(?![{letters}\n])|{begin}", rf"(?=[{letters}\n])") for letters in UNBROKEN]
+    return "(" + "|".join([line(begin, ""), *kinds, word]) + r")[ \n]"
 
 
-def _with_parts(lines: Column, breaks: list[str]) -> Column:
-    """The lines, of which long ones are broken. Mostly there are none, and no array is built anew."""
-    broken = lambda xs: F.flatten(F.transform(xs, lambda x: F.when(_long(x), _parts(x, breaks)).otherwise(F.array(x))))
-    # A transformed array of one builds the lines once, not for each use of them.
-    return F.get(F.transform(F.array(lines), lambda xs: F.when(F.exists(xs, _long), broken(xs)).otherwise(xs)), F.lit(0))
+LINE = _line_pattern()
 
 
-def _paragraph_lines(paragraph: Column) -> Column:
-    return _with_parts(F.split(paragraph, SENTENCE_END, -1), BREAKS)
+def _lines(text: Column) -> Column:
+    """The lines of a text or paragraph, found in one pass."""
+    return F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(LINE), F.lit(1))
 
 
 def broken_lines(text: Column) -> Column:
@@ -63,7 +72,7 @@ def broken_lines(text: Column) -> Column:
     its paragraph."""
 
     def numbered(paragraph: Column, i: Column) -> Column:
-        return F.transform(_paragraph_lines(paragraph), lambda line: F.struct(i.alias("paragraph"), line.alias("line")))
+        return F.transform(_lines(paragraph), lambda line: F.struct(i.alias("paragraph"), line.alias("line")))
 
     return F.flatten(F.transform(F.split(text, "\n", -1), numbered))
 
@@ -90,8 +99,7 @@ def windows(docs: DataFrame) -> DataFrame:
     `window`, first_line and the number of `further` lines up to the last."""
     # Most lines begin with a character after the space, which spares the search for a word.
     worded = lambda line: (line >= "!") | F.regexp_like(line, F.lit("[^ \\t\\x0B\\f\\r]"))
-    broken = F.flatten(F.transform(F.split("text", "\n", -1), _paragraph_lines))
-    hashes = F.transform(broken, lambda line, i: F.struct(i.alias("at"), F.when(worded(line), F.xxhash64(line)).alias("hash")))
+    hashes = F.transform(_lines(F.col("text")), lambda line, i: F.struct(i.alias("at"), F.when(worded(line), F.xxhash64(line)).alias("hash")))
     # An exploded array of one builds the lines once, not for each use of them.
     lines = docs.select("place", "text_hash", F.explode(F.array(F.filter(hashes, lambda x: x["hash"].isNotNull()))).alias("w"))
     n_windows = F.greatest(F.size("w") - (WINDOW_LINES - 1), F.lit(0))
@@ -119,16 +127,21 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     some = windows(docs.where(F.pmod("text_hash", F.lit(ESTIMATE)) == 0))
     sizes = {r.bucket: r.n for r in some.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n")).collect()}
     frequent = bucket.isin([k for k, n in sizes.items() if n * BUCKETS > FREQUENT * sum(sizes.values())])
-    group = F.when(frequent, F.pmod(F.xxhash64("text_hash"), F.lit(GROUPS))).otherwise(0)
-    # Equal ranks are copies of one document.
-    in_order = lambda *by: F.rank().over(Window.partitionBy("window", *by).orderBy("place", "text_hash", "first_line"))
-    dealt = windows(docs).withColumn("group", group).repartition("window", "group")
-    found = dealt.withColumn("n", in_order("group"))
+    # A group changes the upper bits of the hash only, and the same again brings them back.
+    group = F.when(frequent, F.shiftleft(F.pmod(F.xxhash64("text_hash"), F.lit(GROUPS)), GROUP_SHIFT)).otherwise(0)
+    grouped = F.col("window").bitwiseXOR(group)
+    dealt = windows(docs).withColumn("window", grouped).repartition("window")
+    # Sorting all by one number is fast, so here the first occurrence is a minimum and not a
+    # rank. Equal occurrences are copies of one document.
+    occurrence = F.struct("place", "text_hash", "first_line")
+    found = dealt.withColumn("first", F.min(occurrence).over(Window.partitionBy("window"))).where(occurrence > F.col("first"))
     # The partition's number keeps this filter behind the shuffle, so that both parts read the
     # same one and texts are split once, but only frequent windows are sorted again.
     again = dealt.where(F.when(frequent, F.spark_partition_id() >= 0))
-    firsts = again.withColumn("n", in_order("group")).where("n = 1").withColumn("n", in_order())
-    return found.where("n > 1").unionByName(firsts.where("n > 1")).select("place", "text_hash", "first_line", "further")
+    rank = F.rank().over(Window.partitionBy("window").orderBy("place", "text_hash", "first_line"))
+    firsts = again.withColumn("n", rank).where("n = 1").withColumn("window", grouped).withColumn("n", rank)
+    columns = ["place", "text_hash", "first_line", "further"]
+    return found.select(columns).unionByName(firsts.where("n > 1").select(columns))
 
 
 def merged_passages(spans: Column) -> Column:
