@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tests.compare import assert_same
@@ -27,6 +29,23 @@ def test_matches_sql(spark, request, which, fn, sql):
     assert_same(fn(spark, d), sql, d)
 
 
+def test_price_pairs_of_odd_products(spark, tmp_path):
+    """Repeated and missing ids, missing categories, and prices at and across the edges of bins."""
+    prices = ["0.00", "9999.99", "10000.00", "19999.99", "20000.00", "-0.01", "-10000.00", None]
+    rows = [(i * 7 % 8, 1 + i % 2, price) for i, price in enumerate(prices * 2)]
+    rows += [(3, 1, "10000.00"), (3, 1, "12000.00"), (None, 1, "10000.00"), (50, None, "10000.00"), (51, None, "10000.00")]
+    products = spark.createDataFrame(rows, "product_id long, category_id long, price string")
+    products.withColumn("price", products.price.cast("decimal(10,2)")).write.parquet(f"{tmp_path}/products.parquet")
+    sql = b.SIMILAR_PRICE_PAIRS_SQL.replace("products", f"read_parquet('{tmp_path}/products.parquet/*.parquet')")
+    assert_same(b.similar_price_pairs(spark, str(tmp_path)), sql, str(tmp_path))
+
+
+def test_price_pairs_copy_a_product_into_two_bins(spark, small_dir):
+    plan = b.similar_price_pairs(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    (bins,) = re.findall(r"Generate explode\(array\((.*)\)\), ", plan)
+    assert len(re.findall(r"\bbin#", bins)) == 2, bins
+
+
 def test_training_set_is_filtered_features(spark, small_dir):
     sql = (
         "WITH cf AS (" + f.CUSTOMER_FEATURES_SQL + ") SELECT cf.* FROM cf JOIN customers c ON c.customer_id = cf.customer_id "
