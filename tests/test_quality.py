@@ -1,9 +1,12 @@
 import tempfile
+from decimal import Decimal
 
 import pytest
 
 from tests.compare import assert_same, duck_rows
 from tillroll.plans import quality as q
+from tillroll.sources.schemas import schema_of
+from tillroll.sources.tables import RetailTables
 
 CASES = [
     (q.dq_orphans, q.DQ_ORPHANS_SQL),
@@ -49,6 +52,44 @@ def test_raw_load_validate(spark, odd_dir):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
 
 
+def _tables(spark, **rows):
+    return {name: spark.createDataFrame(found, schema_of(name)) for name, found in rows.items()}
+
+
+def test_reasons_of_repeated_missing_and_dangling_keys(spark):
+    def product(key, name="a", category=1, sku=None):
+        return {"product_id": key, "name": name, "category_id": category, "sku": sku, "price": Decimal(1)}
+
+    products = [
+        product(1, sku="s"), product(1, sku="s"), product(2, sku="s"), product(3, "x"), product(3, "y"), product(4, category=9),
+        product(5, category=9, sku="s"), product(None), product(None), product(None, "b"), product(6, None, 9), product(7, category=None),
+    ]
+    raw = _tables(spark, categories=[{"category_id": 1, "category_name": "c"}], products=products, customer_tiers=[])
+    tagged = q.validate_tables(raw)
+    got = sorted(((r.product_id, r.name, r._reason) for r in tagged["products"].collect()), key=str)
+    assert got == sorted([
+        (1, "a", None), (2, "a", "duplicate_unique"), (3, "x", "duplicate_key"), (3, "y", "duplicate_key"), (4, "a", "orphan"),
+        (5, "a", "duplicate_unique"), (None, "a", "null_required"), (None, "b", "null_required"), (6, None, "null_required"), (7, "a", None),
+    ], key=str)
+    assert [r._reason for r in tagged["categories"].collect()] == [None] and not tagged["customer_tiers"].collect()
+
+
+def test_whole_rows_are_shuffled_once(spark, small_dir):
+    """Sales move once with all columns; links to other tables are checked on keys alone."""
+    names = ("customers", "employees", "payment_methods", "customer_tiers", "sale_headers")
+    tagged = q.validate_tables({name: RetailTables(spark, small_dir).table(name) for name in names})["sale_headers"]
+
+    def shuffles(node):
+        below = node.children()
+        found = [name for i in range(below.size()) for name in shuffles(below.apply(i))]
+        return found + [node.output().mkString(",")] * (node.nodeName() == "Exchange")
+
+    plan = tagged._jdf.queryExecution().executedPlan().initialPlan()
+    whole = [columns for columns in shuffles(plan) if "notes" in columns]
+    # One for sales with a key and one for those without.
+    assert len(whole) == 2, whole
+
+
 def test_blank_and_whole_value_rules(spark):
     """A tab-only name is blank; a phone number or address with a final newline is malformed."""
     from pyspark.sql import functions as F

raw_load_validate: shuffle whole rows once and check links on keys alone

Symptom: Loading 0.08 GB of extracts shuffled 579 MB and took 796 JVM CPU seconds a GB.
Evidence: Whole rows moved once to drop identical rows, again to find repeated keys, and again for most links to other tables, which need only two columns.
Fix: Rows are shuffled once, by key, and one sort finds both identical rows and repeated keys. Unique values and links are checked on the key and the checked column, and only the keys that fail come back. Rows without a key are kept apart. Rows that share one key now meet in one task, so a key column filled with one value makes that task long.
Effect: at 1 GB of input CPU 975 -> 710 s, shuffle 5.00 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.12 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 267 -> 118 MB; at 6 GB of input CPU 3486 -> 2026 s, shuffle 36.55 -> 10.38 GB, spill 0.56 -> 0.00 GB, read 9.88 -> 6.75 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 974 -> 604 MB; with hot keys, at 1 GB of input CPU 881 -> 716 s, shuffle 4.97 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 318 -> 169 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expr import AS_OF, SALE_STATUSES, conform, day_of, is_blank, lit_date, lit_ts
@@ -508,45 +508,60 @@ def _first_column(table: str) -> str:
     return schema_of(table).fieldNames()[0]
 
 
+def _broken_links(raw: dict[str, DataFrame], table: str) -> DataFrame | None:
+    """Keys of a table's rows that repeat another row's unique value or point at nothing, with
+    the first such reason as its place in REASON_ORDER. None if the table has no such rule.
+
+    Only keys and the checked column are read, so whole rows don't move for these rules.
+    """
+    df, key, broken = raw[table], _first_column(table), []
+
+    def add(rows: DataFrame, reason: str) -> None:
+        broken.append(rows.select(key, F.lit(REASON_ORDER.index(reason)).alias("_broken")))
+
+    for u_table, col, is_email in UNIQUE_COLUMNS:
+        if u_table == table:
+            value = F.lower(F.trim(F.col(col))) if is_email else F.col(col)
+            owners = df.filter(F.col(col).isNotNull()).select(key, value.alias("_value"))
+            first_owner = owners.groupBy("_value").agg(F.min(key).alias("_owner"))
+            add(owners.join(first_owner, "_value").filter(F.col("_owner") < F.col(key)), "duplicate_unique")
+    for child, col, parent, pk in FOREIGN_KEYS:
+        if child == table:
+            links = df.filter(F.col(col).isNotNull()).select(key, F.col(col).alias("_link"))
+            add(links.join(raw[parent].select(F.col(pk).alias("_link")), "_link", "left_anti"), "orphan")
+    return _union(broken).groupBy(key).agg(F.min("_broken").alias("_broken")) if broken else None
+
+
 def validate_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Tag every distinct raw row with its first failing reason (null when it passes)."""
+    """Tag every distinct raw row with its first failing reason (null when it passes).
+
+    Whole rows are shuffled once, by key: identical rows and rows that share a key meet there,
+    and so do the keys that break a rule across rows or tables.
+    """
     tagged = {}
     for table, df in raw.items():
         key = _first_column(table)
-        rows = df.dropDuplicates()
-        dup_keys = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(key)
-        rows = rows.join(dup_keys.withColumn("_dupkey", F.lit(True)), key, "left")
-        reasons = {}
-        nulls = [F.col(key).isNull()] + [F.col(c).isNull() for c in REQUIRED_COLUMNS[table]]
-        reasons["null_required"] = reduce(lambda a, b: a | b, nulls)
-        reasons["duplicate_key"] = F.col("_dupkey").isNotNull()
-        uniq = [False]
-        for u_table, col, is_email in UNIQUE_COLUMNS:
-            if u_table != table:
-                continue
-            value = F.lower(F.trim(F.col(col))) if is_email else F.col(col)
-            first_owner = rows.filter(F.col(col).isNotNull()).groupBy(value.alias(f"_u_{col}")).agg(F.min(key).alias(f"_own_{col}"))
-            rows = rows.join(first_owner, value == F.col(f"_u_{col}"), "left")
-            uniq.append(F.col(f"_own_{col}").isNotNull() & (F.col(f"_own_{col}") < F.col(key)))
-        reasons["duplicate_unique"] = reduce(lambda a, b: a | b, [F.lit(u) if isinstance(u, bool) else u for u in uniq])
-        orphan = F.lit(False)
-        for child, col, parent, pk in FOREIGN_KEYS:
-            if child != table:
-                continue
-            parent_keys = raw[parent].select(F.col(pk).alias(f"_p_{col}")).distinct().withColumn(f"_has_{col}", F.lit(True))
-            rows = rows.join(parent_keys, F.col(col) == F.col(f"_p_{col}"), "left")
-            orphan = orphan | (F.col(col).isNotNull() & F.col(f"_has_{col}").isNull())
-        reasons["orphan"] = orphan
+        # Rows without a key fail anyway. They are kept apart, as all of them would meet in one task.
+        keyless = df.filter(F.col(key).isNull()).dropDuplicates().withColumn("_reason", F.lit("null_required"))
+        # One sort by key and the other columns serves the two windows and the join below.
+        copy = F.row_number().over(Window.partitionBy(*df.columns).orderBy(key))
+        rows = df.filter(F.col(key).isNotNull()).repartition(key).withColumn("_copy", copy).filter("_copy = 1")
+        rows = rows.withColumn("_same_key", F.count(F.lit(1)).over(Window.partitionBy(key)))
+        broken = _broken_links(raw, table)
+        rows = rows.withColumn("_broken", F.lit(None).cast("int")) if broken is None else rows.join(broken, key, "left")
         bad = F.lit(False)
         for (e_table, col), allowed in ENUMS.items():
             if e_table == table:
                 bad = bad | (F.col(col).isNotNull() & ~F.col(col).isin(*allowed))
-        reasons["bad_enum"] = bad
-        reason = None
-        for name in REASON_ORDER:
-            cond = F.coalesce(reasons[name], F.lit(False))
-            reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
-        tagged[table] = rows.withColumn("_reason", reason).select(*df.columns, "_reason")
+        reasons = {
+            "null_required": reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_COLUMNS[table]], F.lit(False)),
+            "duplicate_key": F.col("_same_key") > 1,
+            "duplicate_unique": F.col("_broken") == REASON_ORDER.index("duplicate_unique"),
+            "orphan": F.col("_broken") == REASON_ORDER.index("orphan"),
+            "bad_enum": bad,
+        }
+        reason = F.coalesce(*[F.when(reasons[name], F.lit(name)) for name in REASON_ORDER])
+        tagged[table] = rows.withColumn("_reason", reason).select(*df.columns, "_reason").unionByName(keyless)
     return tagged
 
 
