funnel_dropoff: count later events from one scan of the sessions

Symptom: On 700,000 events the query shuffled 231 MB and took 1370 JVM CPU seconds a GB.
Evidence: Events were read and freed of copies three times: for the scan of each session, for the session totals, and for a join that gave each event its later counts.
Fix: Sessions are scanned from their latest instant back, so running counts are the later counts and no totals are needed. Both figures are summed from the counts per instant, without a join to the events.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 421 -> 311 s, shuffle 2.40 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 1358 -> 715 s, shuffle 14.69 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.65 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 488 -> 288 s, shuffle 2.40 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -155,46 +155,36 @@ FUNNEL_DROPOFF_COLUMNS = "step string, dropoffs long, continued long, dropoff_pc
 def funnel_dropoff(spark: SparkSession, root: str) -> DataFrame:
     """Per step: events with nothing later in their session against later next-step or non-step events.
 
-    Events are folded into one row per (session, instant) with counts by type; an
-    ordered scan per session gives, for each instant, the counts up to and including
-    it, and the session totals minus those are the counts strictly later.
+    Events are folded into one row per (session, instant) with counts by type. A scan of
+    each session from its latest instant back gives the counts strictly later than each
+    instant, which with the instant's own counts are all that both figures need.
     """
     t = RetailTables(spark, root)
     ev = distinct_events(t).withColumn("_step", step_number())
-    n_steps = len(FUNNEL_STEPS)
-    counts = [F.count_if(F.col("_step") == i).alias(f"c{i}") for i in range(1, n_steps + 1)]
-    # An event without a session (or time) has no later events in "its session".
-    inst = ev.filter(F.col("created_at").isNotNull() & F.col("session_id").isNotNull()).groupBy("session_id", "created_at").agg(
-        F.count(F.lit(1)).alias("c_all"), F.count_if(F.col("_step").isNull()).alias("c_other"), *counts
-    )
-    sums = ["c_all", "c_other"] + [f"c{i}" for i in range(2, n_steps + 1)]
-    scanned = keyed_scan(inst, ["session_id"], [F.col("created_at")], sums=sums)
-    totals = inst.groupBy(F.col("session_id").alias("_sid")).agg(*[F.sum(c).alias(f"t_{c}") for c in sums])
-    later = scanned.join(totals, F.col("session_id").eqNullSafe(F.col("_sid"))).drop("_sid")
-    for c in sums:
-        later = later.withColumn(f"l_{c}", F.col(f"t_{c}") - F.col(f"_run_{c}"))
-    later = later.select(
-        F.col("session_id").alias("_sid"), F.col("created_at").alias("_at"), *[f"l_{c}" for c in sums]
-    )
-    step_ev = ev.filter(F.col("_step").isNotNull())
-    j = step_ev.join(
-        later, [F.col("session_id").eqNullSafe(F.col("_sid")), F.col("created_at") == F.col("_at")], "left"
+    steps = range(1, len(FUNNEL_STEPS) + 1)
+    inst = ev.groupBy("session_id", "created_at").agg(
+        F.count_if(F.col("_step").isNull()).alias("c_other"), *[F.count_if(F.col("_step") == i).alias(f"c{i}") for i in steps]
     )
-    nxt = F.lit(0)
-    for i in range(1, n_steps):
-        nxt = F.when(F.col("_step") == i, F.col(f"l_c{i + 1}")).otherwise(nxt)
-    any_later = F.coalesce(F.col("l_c_all"), F.lit(0)) > 0
-    per = j.select(
-        "_step",
-        F.when(~any_later, 1).otherwise(0).alias("drop"),
-        F.when(any_later, F.col("l_c_other") + nxt).otherwise(0).alias("cont"),
+    sums = ["c_other"] + [f"c{i}" for i in steps[1:]]
+    # Events without a time come last in this order, so they are later than no event.
+    scanned = keyed_scan(inst, ["session_id"], [F.col("created_at").desc()], sums=sums)
+    later = {c: F.col(f"_run_{c}") - F.col(c) for c in sums}
+    # An event without a session (or time) has no later events in "its session".
+    followed = F.col("session_id").isNotNull() & F.col("created_at").isNotNull() & (F.col("_pos") > 1)
+    per_step = scanned.agg(
+        *[F.sum(F.when(followed, 0).otherwise(F.col(f"c{i}"))).alias(f"drop{i}") for i in steps],
+        *[
+            F.sum(F.when(followed, F.col(f"c{i}") * (later["c_other"] + later.get(f"c{i + 1}", F.lit(0)))).otherwise(0)).alias(f"cont{i}")
+            for i in steps
+        ],
     )
-    names = F.array(*[F.lit(s) for s in FUNNEL_STEPS])
+    rows = [
+        F.struct(F.lit(name).alias("step"), F.col(f"drop{i}").alias("dropoffs"), F.col(f"cont{i}").alias("continued"))
+        for i, name in enumerate(FUNNEL_STEPS, start=1)
+    ]
     out = (
-        per.groupBy("_step")
-        .agg(F.sum("drop").alias("dropoffs"), F.sum("cont").alias("continued"))
+        per_step.select(F.inline(F.array(*rows)))
         .filter(F.col("dropoffs") + F.col("continued") > 0)
-        .withColumn("step", F.element_at(names, F.col("_step")))
         .withColumn("dropoff_pct", pct(F.col("dropoffs"), F.col("dropoffs") + F.col("continued"), 2))
     )
     return conform(out, FUNNEL_DROPOFF_COLUMNS)
