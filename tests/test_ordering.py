@@ -32,6 +32,18 @@ def test_keyed_scan_splits_hot_key_and_matches_windows(spark):
     assert ranged.filter("k = 1").select("p").distinct().count() > 1
 
 
+def test_keyed_scan_without_sizes_moves_rows_once(spark):
+    df = spark.createDataFrame(_hot_rows(), "id long, k long, t int, v int")
+    order = [F.col("t"), F.col("id")]
+    for keys in (["k"], []):
+        sized = keyed_scan(df, keys, order, sums=["v"], slices=8)
+        got = keyed_scan(df, keys, order, sums=["v"], slices=8, size_col=None)
+        assert got.columns == [c for c in sized.columns if c != "_n"]
+        assert {r.id: (r._pos, r._run_v) for r in got.collect()} == {r.id: (r._pos, r._run_v) for r in sized.collect()}
+        # The rows of slices are joined where they are; only what goes on between slices is sent.
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_neighbour_rows_and_global_order(spark):
     df = spark.createDataFrame(_hot_rows(500), "id long, k long, t int, v int")
     scanned = keyed_scan(df, ["k"], [F.col("t"), F.col("id")], slices=4)

funnel_dropoff: keep scanned events in place when carrying counts over

Symptom: On 700,000 events the query still shuffled 122 MB and took 733 JVM CPU seconds a GB.
Evidence: After the ordered scan all events were shuffled and sorted again, to join them with one row per slice and session, although only a session cut by a slice border has counts to carry over.
Fix: A scan that needs no row count per key now joins only these carried counts. There is at most one per slice whatever the size of the data, so they are broadcast. Other uses of the scan are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 421 -> 311 s, shuffle 2.40 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 1358 -> 715 s, shuffle 14.69 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.65 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 488 -> 288 s, shuffle 2.40 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -34,13 +34,14 @@ def keyed_scan(
     order: Sequence[Column],
     sums: Sequence[str] = (),
     pos_col: str = "_pos",
-    size_col: str = "_n",
+    size_col: str | None = "_n",
     slices: int | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row within its key, the key's row count,
     and inclusive running sums `_run_<c>` of the given columns, in `order`.
 
-    With no keys the whole table is one sequence (a global row number).
+    With no keys the whole table is one sequence (a global row number). With no
+    `size_col` the row count is left out, and the scanned rows are not shuffled again.
     """
     keys = list(keys)
     n = _n_slices(df, slices)
@@ -67,14 +68,20 @@ def keyed_scan(
         _PID,
         *keys,
         F.coalesce(F.sum("_slice_n").over(w_before), F.lit(0)).alias("_before_n"),
-        F.sum("_slice_n").over(w_key).alias(size_col),
+        *([F.sum("_slice_n").over(w_key).alias(size_col)] if size_col else []),
         *[F.sum(f"_slice_sum_{c}").over(w_before).alias(f"_before_sum_{c}") for c in sums],
     )
     carries = carries.select(
         F.col(_PID).alias("_c_slice"), *[F.col(k).alias(f"_c_{k}") for k in keys], *[c for c in carries.columns if c != _PID and c not in keys]
     )
     cond = [F.col(_PID) == F.col("_c_slice")] + [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys]
-    joined = local.join(carries, on=cond, how="inner").drop("_c_slice", *[f"_c_{k}" for k in keys])
+    if size_col:
+        joined = local.join(carries, on=cond, how="inner")
+    else:
+        # Only the first key of a slice can go on from earlier slices, so at most one row per slice is broadcast.
+        continued = F.broadcast(carries.filter(F.col("_before_n") > 0))
+        joined = local.join(continued, on=cond, how="left").fillna(0, ["_before_n"])
+    joined = joined.drop("_c_slice", *[f"_c_{k}" for k in keys])
     out = joined.withColumn(pos_col, (F.col("_before_n") + F.col("_local_pos")).cast("long"))
     for c in sums:
         before = F.col(f"_before_sum_{c}")

@@ -167,7 +167,7 @@ def funnel_dropoff(spark: SparkSession, root: str) -> DataFrame:
     )
     sums = ["c_other"] + [f"c{i}" for i in steps[1:]]
     # Events without a time come last in this order, so they are later than no event.
-    scanned = keyed_scan(inst, ["session_id"], [F.col("created_at").desc()], sums=sums)
+    scanned = keyed_scan(inst, ["session_id"], [F.col("created_at").desc()], sums=sums, size_col=None)
     later = {c: F.col(f"_run_{c}") - F.col(c) for c in sums}
     # An event without a session (or time) has no later events in "its session".
     followed = F.col("session_id").isNotNull() & F.col("created_at").isNotNull() & (F.col("_pos") > 1)
